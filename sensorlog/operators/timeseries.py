@@ -61,10 +61,15 @@ def bounds_for(range_name: str, latest: _dt.datetime) -> tuple[_dt.datetime, _dt
 
 def in_window(start: _dt.datetime, end: _dt.datetime, ts: str = "dt", day: str | None = "day") -> Column:
     """``start <= ts <= end``; with a ``day`` partition column, the same bounds on it too,
-    so that only the partitions of the window are listed and read."""
+    so that only the partitions of the window (and the NULL-day partition) are read.
+
+    The day predicate relies on the table invariant that a non-NULL ``day`` is the date
+    of ``dt``, which every writer in this package maintains. Rows whose ``day`` is NULL
+    are always read, so a missing partition value never hides a reading.
+    """
     cond = F.col(ts).between(F.lit(start), F.lit(end))
     if day is not None:
-        cond = cond & F.col(day).between(F.lit(start.date()), F.lit(end.date()))
+        cond = cond & (F.col(day).isNull() | F.col(day).between(F.lit(start.date()), F.lit(end.date())))
     return cond
 
 
