@@ -21,15 +21,15 @@ def station_file_pattern(root: str = LANDING_ROOT) -> str:
     return "^" + re.escape(root.rstrip("/") + "/") + r"wx_[^/]*/(?:.*/)?[^/]*\.txt$"
 
 
-def scan_ndjson(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+def scan_ndjson(lines: DataFrame, root: str = LANDING_ROOT, keep: list[str] | None = None) -> DataFrame:
     """Lines of log files in the landing zone's station folders, at any depth.
 
     Keeps rows whose path is ``{root}F/.../N`` with F starting ``wx_`` and N ending
     ``.txt``; decoys such as ``*.txt.bak``, ``*.TXT`` or ``{root}tmp/`` are skipped.
     Lines are copied untouched and duplicates are kept. The decision depends on the
-    path alone.
+    path alone. ``keep`` names extra columns to carry along (such as ``landed_at``).
     """
-    return lines.where(F.col("path").rlike(station_file_pattern(root))).select("path", "line_no", "line")
+    return lines.where(F.col("path").rlike(station_file_pattern(root))).select("path", "line_no", "line", *(keep or []))
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
     """Every scanned line with its parse and a ``status``: ``ok``, ``blank``,
     ``invalid_json``, ``null_station`` or ``null_dt``. The statuses partition the input."""
     p = with_parsed(scanned)
-    p = p.select("path", "line_no", "line", "trimmed", "obj", *reading_columns())
+    extra = [c for c in scanned.columns if c not in ("path", "line_no", "line")]
+    p = p.select("path", "line_no", "line", *extra, "trimmed", "obj", *reading_columns())
     status = (
         F.when(F.col("trimmed") == F.lit(""), F.lit("blank"))
         .when(F.col("obj").isNull(), F.lit("invalid_json"))
