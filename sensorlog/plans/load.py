@@ -196,3 +196,25 @@ def incremental_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     load_landing(spark, path, lines, scratch_path(spark, "quarantine"))
     refresh_hourly(spark, hourly, path, changed, scratch_path(spark, "staged-hourly"))
     return read_hourly(spark, hourly)
+
+
+def _merge_sql(guarded: bool) -> str:
+    from . import ingest
+
+    take = "t._t IS NULL OR (s._s IS NOT NULL" + (
+        " AND s.millis IS NOT NULL AND (t.millis IS NULL OR s.millis >= t.millis))" if guarded else ")"
+    )
+    cols = ",\n       ".join(f"CASE WHEN {take} THEN s.{c} ELSE t.{c} END AS {c}" for c in READING_COLUMNS)
+    return f"""
+WITH src AS (SELECT *, true AS _s FROM ({ingest.DEDUP_LATEST_SQL}) WHERE station IS NOT NULL AND dt IS NOT NULL),
+t AS (SELECT *, true AS _t FROM readings)
+SELECT {cols},
+       CASE WHEN {take} THEN CAST(s.dt AS DATE) ELSE t.day END AS day
+FROM t FULL OUTER JOIN src s ON t.station = s.station AND t.dt = s.dt
+"""
+
+
+CREATE_READINGS_SQL = "SELECT * FROM readings"
+PLAIN_UPSERT_SQL = _merge_sql(guarded=False)
+GUARDED_UPSERT_SQL = _merge_sql(guarded=True)
+LOADED_HOURLY_SQL = HOURLY_HISTORY_SQL.replace("FROM readings", f"FROM ({GUARDED_UPSERT_SQL})")

@@ -61,3 +61,27 @@ def late_gate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "gate")
     gate.late_gate_stream(spark, landing_dir, read_table(spark, tables_dir, "readings"), out, scratch_path(spark, "ckpt"))
     return spark.read.parquet(out).select("path", "line_no", "station", "dt", "landed_at")
+
+
+def _minute_rollup_sql() -> str:
+    from . import ingest as ingest_plans
+
+    return f"""
+SELECT date_trunc('minute', dt) AS timestamp, station,
+       avg(temps_avg_f) AS temperature, avg(vel_avg_mph) AS wind_speed,
+       avg(dir_avg_deg) AS wind_direction, avg(lux_avg_lx) AS lux, sum(rain_inc_in) AS rain_inches
+FROM ({ingest_plans.DEDUP_LATEST_SQL}) WHERE station IS NOT NULL AND dt IS NOT NULL GROUP BY ALL
+"""
+
+
+def _stream_watermarks_sql() -> str:
+    from . import ingest as ingest_plans
+
+    return f"""
+SELECT station, max(dt) AS last_ts FROM ({ingest_plans.PARSE_READINGS_SQL})
+WHERE station IS NOT NULL AND dt IS NOT NULL GROUP BY station
+"""
+
+
+MINUTE_ROLLUP_SQL = _minute_rollup_sql()
+STREAM_WATERMARKS_SQL = _stream_watermarks_sql()
