@@ -59,18 +59,27 @@ def wall_clock(valid: DataFrame) -> DataFrame:
     )
 
 
-def reading_columns(obj_col: str = "obj") -> list:
-    """The 30 typed reading columns read from a parsed object.
+def member_texts(obj_col: str = "obj") -> list:
+    """One text column ``_t_{name}`` per reading column: the raw member value as text.
+
+    Extracting each member once, in its own projection, keeps the typed conversions
+    (which test and cast the text several times) from re-reading the VARIANT.
+    """
+    obj = F.col(obj_col)
+    return [J.member(obj, path).alias(f"_t_{name}") for name, _, path in READING_FIELDS]
+
+
+def typed_columns() -> list:
+    """The 30 typed reading columns from the ``member_texts`` columns.
 
     Numbers may be JSON numbers or strings holding a decimal number; anything else is
     NULL. Integer columns round fractions half to even and give NULL out of range.
     Strings take a JSON string's value, other values their JSON text. Times are
     wall-clock, offsets discarded.
     """
-    obj = F.col(obj_col)
     out = []
-    for name, dtype, path in READING_FIELDS:
-        text = J.member(obj, path)
+    for name, dtype, _ in READING_FIELDS:
+        text = F.col(f"_t_{name}")
         if isinstance(dtype, T.TimestampNTZType):
             value = wall_clock_ts(text)
         elif isinstance(dtype, T.DoubleType):
@@ -85,6 +94,12 @@ def reading_columns(obj_col: str = "obj") -> list:
     return out
 
 
+def _typed(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Project ``keep`` plus the 30 typed reading columns from a frame with ``obj``."""
+    texts = df.select(*keep, *member_texts())
+    return texts.select(*keep, *typed_columns())
+
+
 def parse_readings(scanned: DataFrame, keep_line: bool = False) -> DataFrame:
     """Each valid line flattened to ``path, line_no`` and the 30 typed reading columns.
 
@@ -92,8 +107,12 @@ def parse_readings(scanned: DataFrame, keep_line: bool = False) -> DataFrame:
     kept as ``line`` (used to break version ties).
     """
     p = with_parsed(scanned).where(F.col("obj").isNotNull())
-    extra = [F.col("trimmed").alias("line")] if keep_line else []
-    return p.select("path", "line_no", *reading_columns(), *extra)
+    if keep_line:
+        p = p.withColumnRenamed("trimmed", "_trimmed")
+        return _typed(p, ["path", "line_no", "_trimmed"]).select(
+            "path", "line_no", *READING_COLUMNS, F.col("_trimmed").alias("line")
+        )
+    return _typed(p, ["path", "line_no"])
 
 
 def classify_lines(scanned: DataFrame) -> DataFrame:
@@ -101,7 +120,7 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
     ``invalid_json``, ``null_station`` or ``null_dt``. The statuses partition the input."""
     p = with_parsed(scanned)
     extra = [c for c in scanned.columns if c not in ("path", "line_no", "line")]
-    p = p.select("path", "line_no", "line", *extra, "trimmed", "obj", *reading_columns())
+    p = _typed(p, ["path", "line_no", "line", *extra, "trimmed", "obj"])
     status = (
         F.when(F.col("trimmed") == F.lit(""), F.lit("blank"))
         .when(F.col("obj").isNull(), F.lit("invalid_json"))
