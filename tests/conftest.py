@@ -1,13 +1,9 @@
 import os
-import sys
-from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from sensorlog.session import build_session  # noqa: E402
+from sensorlog.session import build_session
 
 TABLES = ["stations", "index_pages", "fetches", "landed_lines", "readings"]
 

@@ -128,6 +128,7 @@ def test_upsert_cases(spark, stored, incoming, plain, guarded):
 
 
 def test_key_stored_twice_is_replaced_twice(spark):
+    # Made-up stored table holding one key twice.
     key = ("wx_a", T(2024, 3, 1, 10, 0))
     base = {c: None for c in TABLE_SCHEMA.names}
     base.update(station=key[0], dt=key[1], millis=5, temps_avg_f=1.0, day=key[1].date())
@@ -233,6 +234,7 @@ def test_mask_limits(spark, metric, kept, masked):
 
 
 def test_sync_plan_cases(spark):
+    # Made-up directory listing with decoy links and mixed-case, single-quoted anchors.
     html = (
         '<a href="../">up</a><a href="notes.txt">n</a><a href="20240301.txt">x</a><A HREF=\'20240302.txt\'>y</A>'
         '<a href="2024030.txt">z</a><a href="20240303.TXT">z</a><a href="20240303.txt.gz">z</a>'
