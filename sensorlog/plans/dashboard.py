@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timestamps import floor_minutes
 from ..operators import reshape, timeseries
 from ..schema import METRIC_NAMES, METRICS, RANGES, metric, time_range
-from ..session import scratch_path
+from ..session import configure, scratch_path
 from ..sources.tables import read_table
 
 DEFAULT_METRIC = "temperature"
@@ -188,12 +188,14 @@ def dashboard_wide(
 ) -> DataFrame:
     """The chart as served: one row per kept bucket, one masked column per station."""
     series = dashboard_series(spark, tables_dir, metric_name, range_name)
+    configure(spark)
     return reshape.wide_series(series, metric_name)
 
 
 def pivot_stations(spark: SparkSession, tables_dir: str, range_name: str = DEFAULT_RANGE) -> DataFrame:
     """A range's roll-up pivoted to one ``{station}_{metric}`` column per pair."""
     rolled = timeseries.range_rollup(_readings(spark, tables_dir), range_name)
+    configure(spark)
     return reshape.pivot_stations(rolled)
 
 

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: duplicate JSON member names are legal (the last one wins),
-# and timestamps are wall-clock values that must not move with a zone.
+# and column names are case-sensitive, because station ids that differ only in case are
+# different stations and become column names in the wide charts.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.caseSensitive": "true",
 }
 
 

@@ -279,3 +279,15 @@ def test_split_and_gate(spark):
     assert kept == [2]
     drops = {r.reason: r.lines for r in sync.gate_drops(plan, fetches).collect()}
     assert drops == {"not_after_watermark": 1, "unparsable": 1}
+
+
+def test_pivot_keeps_case_distinct_stations(spark):
+    # Made-up roll-up rows: two station ids that differ only in case are two stations.
+    rows = [(T(2024, 3, 1, 10, 0), "wx_a", 1.0, None, None, None, None), (T(2024, 3, 1, 10, 0), "WX_A", 2.0, None, None, None, None)]
+    df = spark.createDataFrame(
+        rows, "timestamp timestamp_ntz, station string, temperature double, wind_speed double, "
+        "wind_direction double, lux double, rain_inches double",
+    )
+    wide = reshape.select_metric(reshape.pivot_stations(df), "temperature")
+    assert wide.columns == ["timestamp", "WX_A_temperature", "wx_a_temperature"]
+    assert tuple(wide.first())[1:] == (2.0, 1.0)
