@@ -165,3 +165,43 @@ def station_labels(stations_seen: DataFrame, feeds: DataFrame) -> DataFrame:
         stations_seen.join(names, stations_seen["station"] == names["_feed"], "left")
         .select("station", F.coalesce("display_name", "station").alias("label"))
     )
+
+
+def chart_title(range_name: Column, metric_name: Column) -> Column:
+    """Chart title such as ``Week — Wind Speed`` from a range and a metric name."""
+    words = F.initcap(F.regexp_replace(metric_name, "_", " "))
+    return F.concat(F.initcap(range_name), F.lit(" — "), words)
+
+
+def metric_catalogue(spark) -> "DataFrame":
+    """The dashboard metrics as a small table: source column, aggregate, mask limits,
+    axis label and gauge range (five rows, safe to broadcast)."""
+    from ..schema import METRICS
+
+    rows = [
+        (m.name, m.column, m.aggregate, m.low, m.high, m.label, m.gauge_min, m.gauge_max)
+        for m in METRICS.values()
+    ]
+    schema = (
+        "metric string, column string, aggregate string, mask_low double, mask_high double, "
+        "label string, gauge_min double, gauge_max double"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def label_metrics(df: DataFrame, metric_col: str = "metric") -> DataFrame:
+    """Attach each row's metric label and gauge range; a metric outside the catalogue
+    gets the axis label ``Value``, its own name as gauge label and the range 0 to 100."""
+    from ..schema import DEFAULT_AXIS_LABEL, DEFAULT_GAUGE_RANGE
+
+    cat = F.broadcast(metric_catalogue(df.sparkSession).select(
+        F.col("metric").alias("_m"), "label", "gauge_min", "gauge_max"
+    ))
+    j = df.join(cat, df[metric_col] == cat["_m"], "left")
+    return j.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.coalesce("label", F.lit(DEFAULT_AXIS_LABEL)).alias("axis_label"),
+        F.coalesce("label", F.col(metric_col)).alias("gauge_label"),
+        F.coalesce("gauge_min", F.lit(DEFAULT_GAUGE_RANGE[0])).alias("gauge_min"),
+        F.coalesce("gauge_max", F.lit(DEFAULT_GAUGE_RANGE[1])).alias("gauge_max"),
+    )
