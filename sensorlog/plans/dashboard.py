@@ -336,3 +336,29 @@ ALL_RANGES_SERIES_SQL = "\nUNION ALL\n".join(
     for r in RANGES
     for m in METRIC_NAMES
 )
+
+
+def _series_arrays_sql(rollup_sql: str) -> str:
+    present = " OR ".join(f"{m} IS NOT NULL" for m in METRIC_NAMES)
+    values = "\n  UNION ALL\n".join(
+        f"  SELECT station, '{m}' AS metric, timestamp, CAST({_mask_sql(m, m)} AS DOUBLE) AS value FROM k"
+        for m in METRIC_NAMES
+    )
+    names = ", ".join(f"('{m}')" for m in METRIC_NAMES)
+    return f"""
+WITH r AS (SELECT * FROM ({rollup_sql}) WHERE station IS NOT NULL),
+t AS (SELECT timestamp FROM r GROUP BY timestamp HAVING bool_or({present})),
+k AS (SELECT r.* FROM r JOIN t USING (timestamp)),
+v AS (
+{values}
+),
+mt(metric) AS (VALUES {names}),
+grid AS (SELECT s.station, mt.metric, t.timestamp FROM (SELECT DISTINCT station FROM k) s, mt, t)
+SELECT g.station, g.metric, g.station || '_' || g.metric AS series,
+       list(g.timestamp ORDER BY g.timestamp) AS x, list(v.value ORDER BY g.timestamp) AS y
+FROM grid g LEFT JOIN v USING (station, metric, timestamp)
+GROUP BY g.station, g.metric
+"""
+
+
+WEEK_SERIES_ARRAYS_SQL = _series_arrays_sql(WEEK_ROLLUP_SQL)

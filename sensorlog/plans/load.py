@@ -198,15 +198,24 @@ def incremental_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     return read_hourly(spark, hourly)
 
 
-def _merge_sql(guarded: bool) -> str:
+def merge_sql_over(lines_sql: str, guarded: bool) -> str:
+    """Reference SQL of the merged table when the landing zone is ``lines_sql``."""
     from . import ingest
 
+    dedup = ingest.DEDUP_LATEST_SQL.replace("FROM landed_lines", f"FROM {lines_sql}")
+    return _merge_sql(guarded, dedup)
+
+
+def _merge_sql(guarded: bool, dedup_sql: str | None = None) -> str:
+    from . import ingest
+
+    dedup_sql = dedup_sql or ingest.DEDUP_LATEST_SQL
     take = "t._t IS NULL OR (s._s IS NOT NULL" + (
         " AND s.millis IS NOT NULL AND (t.millis IS NULL OR s.millis >= t.millis))" if guarded else ")"
     )
     cols = ",\n       ".join(f"CASE WHEN {take} THEN s.{c} ELSE t.{c} END AS {c}" for c in READING_COLUMNS)
     return f"""
-WITH src AS (SELECT *, true AS _s FROM ({ingest.DEDUP_LATEST_SQL}) WHERE station IS NOT NULL AND dt IS NOT NULL),
+WITH src AS (SELECT *, true AS _s FROM ({dedup_sql}) WHERE station IS NOT NULL AND dt IS NOT NULL),
 t AS (SELECT *, true AS _t FROM readings)
 SELECT {cols},
        CASE WHEN {take} THEN CAST(s.dt AS DATE) ELSE t.day END AS day

@@ -41,6 +41,12 @@ CASES = [
     (collect.prune_files, collect.PRUNE_FILES_SQL),
     (collect.sync_plan, collect.SYNC_PLAN_SQL),
     (collect.fetch_errors, collect.FETCH_ERRORS_SQL),
+    (collect.split_log_lines, collect.SPLIT_LOG_LINES_SQL),
+    (collect.new_lines, collect.NEW_LINES_SQL),
+    (collect.gate_drops, collect.GATE_DROPS_SQL),
+    (collect.land_raw, collect.LANDED_LINES_OF_CYCLE_SQL),
+    (collect.ingest_cycle, collect.INGEST_CYCLE_SQL),
+    (dashboard.series_arrays, dashboard.WEEK_SERIES_ARRAYS_SQL),
     (reports.reporting_gaps, reports.REPORTING_GAPS_SQL),
     (reports.device_reboots, reports.DEVICE_REBOOTS_SQL),
     (reports.clock_skew, reports.CLOCK_SKEW_SQL),
