@@ -322,6 +322,11 @@ def all_range_series(readings: DataFrame) -> DataFrame:
     return stacked.select("range_name", F.col("mv.metric").alias("metric"), "timestamp", "station", F.col("mv.value").alias("value"))
 
 
+def dashboard_all_ranges_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty charts as one lazy DataFrame (what ``dashboard_all_ranges`` writes)."""
+    return all_range_series(_readings(spark, tables_dir))
+
+
 def dashboard_all_ranges(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Precompute all twenty charts and write them partitioned by range and metric."""
     out = out or scratch_path(spark, "dashboard-all-ranges")
