@@ -32,11 +32,24 @@ def scan_ndjson(lines: DataFrame, root: str = LANDING_ROOT, keep: list[str] | No
     return lines.where(F.col("path").rlike(station_file_pattern(root))).select("path", "line_no", "line", *(keep or []))
 
 
+def evaluate_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column ``name`` computed exactly once per row.
+
+    The value is produced by a one-element generator. The optimizer cannot substitute
+    a generator's output by its expression, so a later filter on the column is not
+    pushed below this step and re-evaluated there. Used for the JSON parse, the most
+    expensive expression of the ingest path.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*cols, F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Add ``trimmed`` (the line without surrounding white space) and ``obj`` (the
-    strict JSON object as VARIANT, NULL when the trimmed line is not one)."""
-    trimmed = strip_ws(F.col("line"))
-    return lines.withColumn("trimmed", trimmed).withColumn("obj", J.parse_object(F.col("trimmed")))
+    strict JSON object as VARIANT, NULL when the trimmed line is not one). Each line
+    is trimmed and parsed once, whatever filters follow."""
+    trimmed = evaluate_once(lines, "trimmed", strip_ws(F.col("line")))
+    return evaluate_once(trimmed, "obj", J.parse_object(F.col("trimmed")))
 
 
 def valid_json(scanned: DataFrame) -> DataFrame:
