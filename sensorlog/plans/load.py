@@ -28,17 +28,34 @@ HOURLY_COLUMNS = ["timestamp", "station", "temperature", "wind_speed", "wind_dir
 def upsert_store(
     spark: SparkSession, path: str, source: DataFrame, guarded: bool = True, staging: str | None = None
 ) -> list:
-    """Merge ``source`` (one row per key) into the table at ``path``; returns the
-    touched days. Only those days (and the NULL-day partition) are read and rewritten."""
+    """Merge ``source`` (one row per key) into the table at ``path``; returns the days
+    rewritten.
+
+    Only the days the batch's keys fall in (and the NULL-day partition) are read, and of
+    those only the days where some row is inserted or actually changes are staged and
+    rewritten, so a repeated batch writes nothing.
+    """
     days = merge.touched_days(source)
     if not days:
         return []
-    staging = staging or scratch_path(spark, "staged-days")
     target = store.read_store(spark, path).where(merge.in_days(days))
-    merged = merge.merge_readings(target, source, guarded=guarded)
-    store.stage_days(merged, staging)
-    store.commit_staged(spark, staging, path)
-    return days
+    merged = merge.merge_readings(target, source, guarded=guarded, flag_changes=True).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        flags = merged.where(F.col("_changed") | F.col("_left_null_day")).select("day", "_left_null_day")
+        rows = flags.groupBy("day").agg(F.max("_left_null_day").alias("_n")).collect()
+        changed_days = sorted(r["day"] for r in rows if r["day"] is not None)
+        null_day = any(r["_n"] for r in rows) or any(r["day"] is None for r in rows)
+        if not changed_days and not null_day:
+            return []
+        keep = F.col("day").isin(changed_days) | (F.col("day").isNull() & F.lit(null_day))
+        staging = staging or scratch_path(spark, "staged-days")
+        store.stage_days(merged.where(keep).drop("_changed", "_left_null_day"), staging)
+        store.commit_staged(spark, staging, path)
+        return changed_days
+    finally:
+        merged.unpersist()
 
 
 def load_landing(

@@ -291,3 +291,13 @@ def test_pivot_keeps_case_distinct_stations(spark):
     wide = reshape.select_metric(reshape.pivot_stations(df), "temperature")
     assert wide.columns == ["timestamp", "WX_A_temperature", "wx_a_temperature"]
     assert tuple(wide.first())[1:] == (2.0, 1.0)
+
+
+def test_repeated_load_rewrites_nothing(spark):
+    path = scratch_path(spark, "golden-table")
+    store.create_store(spark, path)
+    q = scratch_path(spark, "golden-quarantine")
+    first = load_plans.load_landing(spark, path, lines_df(spark, WALK_LINES), q)
+    assert first["touched_days"] == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    again = load_plans.load_landing(spark, path, lines_df(spark, WALK_LINES), q)
+    assert again["touched_days"] == []
