@@ -12,12 +12,9 @@ from ..sources.tables import read_table
 from ..streaming import gate, ingest
 from . import load as load_plans
 
-CHUNKS = 4
-
-
 def _landing(spark: SparkSession, tables_dir: str) -> str:
     landing_dir = scratch_path(spark, "landing-stream")
-    ingest.stage_recorded_landing(landing.seed_landing(spark, tables_dir), landing_dir, CHUNKS)
+    ingest.stage_recorded_landing(landing.seed_landing(spark, tables_dir), landing_dir)
     return landing_dir
 
 
@@ -25,7 +22,9 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing zone into (a copy of) the stored table; the final table."""
     landing_dir = _landing(spark, tables_dir)
     table = load_plans._copy_readings(spark, tables_dir)
-    ingest.ingest_stream(spark, landing_dir, table, scratch_path(spark, "quarantine"), scratch_path(spark, "ckpt"))
+    ingest.ingest_stream(
+        spark, landing_dir, table, scratch_path(spark, "quarantine"), scratch_path(spark, "ckpt"), files_per_batch=1
+    )
     return store.read_store(spark, table)
 
 

@@ -3,7 +3,10 @@
 Spark's event-time watermark is global and would let a fast station make a slow
 one's readings late, so the gate keeps its own per-station mark in
 ``applyInPandasWithState``. All rows landed at the same time form one cycle; the mark is
-fixed during a cycle and advanced only after it, to the greatest passed time.
+fixed during a cycle and advanced only after it, to the greatest passed time. A cycle
+must reach the gate within one micro-batch, in landing order: read a landing zone whose
+files each hold whole cycles one file per trigger (see ``stage_recorded_landing``), or
+trigger only after a cycle's chunk is complete and without a file limit.
 """
 
 from __future__ import annotations

@@ -32,20 +32,30 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
-def stage_recorded_landing(lines: DataFrame, landing_dir: str, chunks: int = 4) -> list[str]:
+def stage_recorded_landing(lines: DataFrame, landing_dir: str, chunks: int | None = None, lines_per_chunk: int = 500_000) -> list[str]:
     """Lay a recorded line table out as landing chunks in ``landed_at`` order.
 
-    Lines with the same ``landed_at`` stay in one chunk, and chunks are written one
-    after another, oldest first, so a file stream reads them in landing order. Used to
-    replay history through the streaming jobs.
+    Lines with the same ``landed_at`` (one landing cycle) stay in one chunk, each chunk
+    is a single file, and chunks are written one after another, oldest first. A file
+    stream reading one file per trigger therefore sees whole cycles in landing order,
+    which the late gate relies on. The number of chunks grows with the table (at least
+    four, at most ``lines_per_chunk`` lines each on average). Used to replay history
+    through the streaming jobs.
     """
+    if chunks is None:
+        total = lines.count()
+        chunks = max(4, -(-total // lines_per_chunk))
     times = lines.select("landed_at").distinct()
     ranked = times.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy("landed_at")))
     tagged = lines.join(ranked, "landed_at")
     written = []
+    base = landing_dir.rstrip("/")
     for k in range(1, chunks + 1):
-        part = tagged.where(F.col("_chunk") == k).drop("_chunk").select(*landing.LINE_COLUMNS)
-        written.append(landing.land_chunk(part.coalesce(1), landing_dir, f"{k:06d}"))
+        part = tagged.where(F.col("_chunk") == k).select(*landing.LINE_COLUMNS)
+        folder = f"{base}/cycle={k:06d}"
+        part.coalesce(1).write.mode("errorifexists").parquet(folder)
+        landing.register_chunk(lines.sparkSession, landing_dir, f"{k:06d}")
+        written.append(folder)
     return written
 
 
@@ -66,7 +76,7 @@ def ingest_stream(
     quarantine: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     root: str = parse.LANDING_ROOT,
 ):
     """Keep ``table`` current from the landing stream.
@@ -74,8 +84,9 @@ def ingest_stream(
     Each micro-batch is loaded like a batch load: station-folder lines are parsed,
     rejects are written to ``quarantine/batch=<id>`` (overwritten if the batch is
     replayed), and the latest versions are merged with the version guard, rewriting
-    only the touched days. Runs until caught up (``available_now``) or every two
-    minutes. Returns the streaming query.
+    only the touched days. The result does not depend on batch boundaries, so by
+    default a trigger takes every new file (``files_per_batch`` limits it). Runs until
+    caught up (``available_now``) or every two minutes. Returns the streaming query.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
