@@ -62,10 +62,10 @@ def valid_json(scanned: DataFrame) -> DataFrame:
     return p.where(F.col("obj").isNotNull()).select("path", "line_no", F.col("trimmed").alias("line"))
 
 
-def wall_clock(valid: DataFrame) -> DataFrame:
-    """The top-level ``dt`` text of each valid line and its wall-clock time."""
-    obj = J.parse_object(F.col("line"))
-    p = valid.withColumn("obj", obj)
+def wall_clock(scanned: DataFrame) -> DataFrame:
+    """For each valid line, its top-level ``dt`` when that is a JSON string, and the
+    wall-clock time it names (offset discarded). Lines are parsed once."""
+    p = with_parsed(scanned).where(F.col("obj").isNotNull())
     dt_text = F.when(J.member_is_string(F.col("obj"), "dt"), J.member(F.col("obj"), "dt"))
     return p.select("path", "line_no", dt_text.alias("dt_text")).withColumn(
         "wall_ts", wall_clock_ts(F.col("dt_text"))

@@ -33,7 +33,7 @@ def valid_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wall_clock_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``dt`` text of every valid line and its wall-clock time, offset discarded."""
-    return parse.wall_clock(parse.valid_json(_scanned(spark, tables_dir)))
+    return parse.wall_clock(_scanned(spark, tables_dir))
 
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
