@@ -44,11 +44,27 @@ def evaluate_once(df: DataFrame, name: str, expr) -> DataFrame:
     return df.select(*cols, F.inline(F.array(F.struct(expr.alias(name)))))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it has fewer splits than cores.
+
+    Parsing is CPU-bound; a landing table stored in a few large row groups would
+    otherwise be parsed by a few tasks. Large inputs already have more splits than
+    cores and are left as they are, so no shuffle is added at scale. Streams are left
+    alone (their batches are sized by the trigger).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Add ``trimmed`` (the line without surrounding white space) and ``obj`` (the
     strict JSON object as VARIANT, NULL when the trimmed line is not one). Each line
     is trimmed and parsed once, whatever filters follow."""
-    trimmed = evaluate_once(lines, "trimmed", strip_ws(F.col("line")))
+    trimmed = evaluate_once(spread_over_cores(lines), "trimmed", strip_ws(F.col("line")))
     return evaluate_once(trimmed, "obj", J.parse_object(F.col("trimmed")))
 
 
