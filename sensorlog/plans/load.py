@@ -99,7 +99,7 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
 
 def write_hourly(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write hourly rows partitioned by ``day`` (the date of the bucket)."""
-    out = rows.select(*HOURLY_COLUMNS, F.to_date("timestamp").alias("day")).hint("rebalance", "day")
+    out = store.balanced_by_day(rows.withColumn("day", F.to_date("timestamp")), [*HOURLY_COLUMNS, "day"])
     writer = out.write.mode(mode).partitionBy("day")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
