@@ -53,3 +53,34 @@ def test_any_split_equals_one_load(spark, order, cut):
     two = _load(spark, [order[:cut], order[cut:]])
     assert_same_rows(two.collect(), one)
     assert merge.key_violations(two).count() == 0
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2090, 12, 31)),
+            st.integers(min_value=-14, max_value=14),
+            st.integers(min_value=0, max_value=59),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_offsets_never_change_wall_clock_time(spark, stamps):
+    from pyspark.sql import functions as F
+
+    from sensorlog.functions.timestamps import wall_clock_ts
+
+    rows = []
+    for i, (t, hours, minutes) in enumerate(stamps):
+        base = t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{t.microsecond:06d}" if t.microsecond else "")
+        sign = "-" if hours < 0 else "+"
+        for text in (base, base + "Z", f"{base}{sign}{abs(hours):02d}{minutes:02d}", f"{base}{sign}{abs(hours):02d}:{minutes:02d}", base.replace("T", " ")):
+            rows.append((i, text))
+    df = spark.createDataFrame(rows, "i int, s string").select("i", wall_clock_ts(F.col("s")).alias("w"))
+    got = {}
+    for r in df.collect():
+        got.setdefault(r.i, set()).add(r.w)
+    for i, (t, _, _) in enumerate(stamps):
+        assert got[i] == {t}
