@@ -170,6 +170,10 @@ def reject_lines(scanned: DataFrame) -> DataFrame:
 
 
 def loadable_readings(scanned: DataFrame) -> DataFrame:
-    """Parsed rows with both ``station`` and ``dt``, with the trimmed line for tie-breaks."""
+    """Parsed rows with both ``station`` and ``dt``, with the trimmed line for tie-breaks
+    and any extra columns carried by ``scanned`` (such as ``landed_at``)."""
     c = classify_lines(scanned)
-    return c.where(F.col("status") == "ok").select("path", "line_no", *READING_COLUMNS, F.col("trimmed").alias("line"))
+    extra = [c_ for c_ in scanned.columns if c_ not in ("path", "line_no", "line")]
+    return c.where(F.col("status") == "ok").select(
+        "path", "line_no", *READING_COLUMNS, F.col("trimmed").alias("line"), *extra
+    )

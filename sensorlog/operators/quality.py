@@ -156,3 +156,24 @@ def feed_hostname_audit(parsed: DataFrame, feeds: DataFrame, root: str = "/landi
         .agg(F.count(F.lit(1)).alias("lines"))
         .withColumn("matches", F.col("hostname") == F.col("station"))
     )
+
+
+def ingest_lag(loadable: DataFrame, late_after: _dt.timedelta = _dt.timedelta(hours=1), accuracy: int = 10000) -> DataFrame:
+    """Per station, how long readings took from their own time to the landing zone.
+
+    ``loadable`` holds parsed landed lines with ``station``, ``dt`` and ``landed_at``.
+    lag = ``landed_at - dt`` in seconds (negative when a station clock runs ahead).
+    Columns: ``station, lines, min_lag_s, p50_lag_s, p95_lag_s, max_lag_s, late_lines``
+    (lines landed more than ``late_after`` after their time). Quantiles come from a
+    bounded per-station sketch.
+    """
+    lag = seconds_between(F.col("landed_at"), F.col("dt"))
+    rows = loadable.where(F.col("station").isNotNull() & F.col("dt").isNotNull()).select("station", lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
+    return rows.groupBy("station").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("lag").alias("min_lag_s"),
+        q.alias("_q"),
+        F.max("lag").alias("max_lag_s"),
+        F.sum(F.when(F.col("lag") > F.lit(late_after.total_seconds()), 1).otherwise(0)).cast("bigint").alias("late_lines"),
+    ).select("station", "lines", "min_lag_s", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"), "max_lag_s", "late_lines")

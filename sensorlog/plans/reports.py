@@ -166,3 +166,10 @@ def forecast_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust per-station, per-hour anomaly score of every stored temperature."""
     return models.anomaly_scores(_r(spark, tables_dir))
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the delay from a reading's own time to its landing, and late lines."""
+    lines = read_table(spark, tables_dir, "landed_lines")
+    rows = parse.loadable_readings(parse.scan_ndjson(lines, keep=["landed_at"]))
+    return quality.ingest_lag(rows)

@@ -143,3 +143,18 @@ def test_export_records_round_trip(spark, small):
             assert (rec[k] is None) == (src[k] is None)
             if rec[k] is not None:
                 assert math.isclose(rec[k], src[k], rel_tol=1e-9)
+
+
+def test_ingest_lag_matches_python(spark, small):
+    got = {r.station: r for r in reports.ingest_lag(spark, small).collect()}
+    lines = read_table(spark, small, "landed_lines")
+    rows = parse.loadable_readings(parse.scan_ndjson(lines, keep=["landed_at"])).select("station", "dt", "landed_at").toPandas()
+    rows["lag"] = (rows.landed_at - rows.dt).dt.total_seconds()
+    for station, g in rows.groupby("station"):
+        r = got[station]
+        v = np.sort(g.lag.to_numpy())
+        assert r.lines == len(v) and r.min_lag_s == v[0] and r.max_lag_s == v[-1]
+        assert r.late_lines == int((v > 3600).sum())
+        for q, val in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s)):
+            ranks = [i + 1 for i in range(len(v)) if v[i] == val]
+            assert ranks and min(abs(k - math.ceil(q * len(v))) for k in ranks) <= 0.01 * len(v) + 1
