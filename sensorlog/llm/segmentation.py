@@ -18,7 +18,7 @@ from ..sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
-LATTICE_CHARACTERS = 500_000  # text that shares a lattice
+LATTICE_CHARACTERS = 1_000_000  # text that shares a lattice
 
 
 class Vocabulary:
@@ -91,8 +91,8 @@ class Lattice:
 
     The probability of a segmentation is proportional to the product of its pieces' weights.
     Texts are rows of independent stretches, and equal stretches share their nodes. Edges are
-    arrays: ``reach`` is the node plus the probability of its edges up to this one, so it
-    ascends, and a sorted search for node + u picks the next edge for a random number u.
+    arrays: ``first`` is the first edge of each node, and ``reach`` the node plus the probability
+    of its edges up to this one, so a random number u picks the first edge that reaches node + u.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str]):
@@ -110,23 +110,22 @@ class Lattice:
         text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         size = len(text)
         after = np.repeat(np.cumsum(lengths + 1), lengths + 1) - np.arange(size) - 1  # characters to the end
-        pieces, weights = [], []
+        found = []
         at, node = np.flatnonzero(after), np.zeros(np.count_nonzero(after), np.int64)
         while len(at):
-            node = vocabulary.descend(node, text[at + len(pieces)])
+            node = vocabulary.descend(node, text[at + len(found)])
             at, node = at[node > 0], node[node > 0]
-            pieces.append(np.full(size, -1))
-            weights.append(np.zeros(size))
-            pieces[-1][at], weights[-1][at] = vocabulary.piece[node], vocabulary.weight[node]
-            on = after[at] > len(pieces)
+            found.append((at, node))
+            on = after[at] > len(found)
             at, node = at[on], node[on]
-        if pieces:
-            for i in np.flatnonzero((after > 0) & (pieces[0] < 0)):
-                code = encoded(int(text[i]))
-                pieces[0][i] = vocabulary.byte_ids[code[0]] if len(code) == 1 else vocabulary.size + text[i]
-                weights[0][i] = vocabulary.byte_weight ** len(code)
-        longest = max(len(pieces), 1)
-        chance = np.stack(weights, 1) if pieces else np.zeros((size, 1))
+        longest = max(len(found), 1)
+        chance, pieces = np.zeros((size, longest)), np.full((size, longest), -1, np.int32)
+        for length, (at, node) in enumerate(found):
+            chance[at, length], pieces[at, length] = vocabulary.weight[node], vocabulary.piece[node]
+        for i in np.flatnonzero((after > 0) & (pieces[:, 0] < 0)):
+            code = encoded(int(text[i]))
+            pieces[i, 0] = vocabulary.byte_ids[code[0]] if len(code) == 1 else vocabulary.size + text[i]
+            chance[i, 0] = vocabulary.byte_weight ** len(code)
         # Sum over all segmentations from a place to its stretch's end, up to a factor.
         ahead = np.zeros(size + longest)
         ahead[:size][after == 0] = 1.0
@@ -146,7 +145,7 @@ class Lattice:
         reach[np.arange(size), last] = 1.0
         start, length = np.nonzero(edge)
         self.reach, self.chance = start + reach[edge], chance[edge]
-        self.piece = np.stack(pieces, 1)[edge] if pieces else np.empty(0, np.int64)
+        self.piece = pieces[edge]
         target = start + length + 1
         self.target = np.where(after[target] > 0, target, -1)
         self.first = np.searchsorted(start, np.arange(size + 1))  # first edge of each node
@@ -157,7 +156,11 @@ def walk(lattice: Lattice, nodes: np.ndarray, stretch: np.ndarray, rng: np.rando
     """Draw a path from every node to its stretch's end: (edge, stretch) in reading order."""
     edges, stretches = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     while len(nodes):
-        edge = np.searchsorted(lattice.reach, nodes + rng.random(len(nodes)), "right")
+        edge, drawn = lattice.first[nodes], nodes + rng.random(len(nodes))
+        short = np.flatnonzero(lattice.reach[edge] <= drawn)
+        while len(short):
+            edge[short] += 1
+            short = short[lattice.reach[edge[short]] <= drawn[short]]
         edges.append(edge)
         stretches.append(stretch)
         nodes = lattice.target[edge]
