@@ -7,18 +7,20 @@ import numpy as np
 SAMPLE = 16  # every so many text positions are kept to locate matches
 
 
-def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by prefix doubling; a suffix sorts before its extensions."""
+def sort_suffixes(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in order, by prefix doubling; a suffix sorts before its extensions.
+
+    With ``depth`` the order need only be right for the first so many symbols.
+    """
     size = len(text)
-    _, rank = np.unique(text, return_inverse=True)
-    rank = rank.astype(np.int64)
+    rank = text.astype(np.int64)
     step = 1
-    order = np.argsort(rank, kind="stable")
-    while step < size:
+    order = np.argsort(rank)
+    while step < min(size, depth or size):
         later = np.zeros(size, np.int64)
         later[:-step] = rank[step:] + 1
-        key = rank * (size + 1) + later
-        order = np.argsort(key, kind="stable")
+        key = rank * (int(later.max()) + 1) + later
+        order = np.argsort(key)
         ordered = key[order]
         new = np.empty(size, np.int64)
         new[order] = np.r_[0, np.cumsum(ordered[1:] != ordered[:-1])]

@@ -22,7 +22,7 @@ from .staging import written
 
 WIDTH = 200
 GRAM = 32  # bytes that are hashed together
-GROUP_BYTES = 1 << 20  # text that is merged in one group
+GROUP_BYTES = 1 << 16  # text that is merged in one group
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
