@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Text a station may use for a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. NaN, Infinity and hex are not numbers.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_object(line: Column) -> Column:

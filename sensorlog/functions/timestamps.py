@@ -6,13 +6,15 @@ works on the written fields of the value, so no session time zone can shift a re
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time text a station may write: date, 'T' or one space, hh:mm[:ss[.f{1,6}]],
 # then optionally 'Z', +hh:mm or +hhmm (either sign). Nothing else, no surrounding spaces.
 ISO_LOCAL_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|[+-]\d{2}:?\d{2})?\z"
 )
 
 
@@ -63,4 +65,9 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def yyyymmdd(ts: Column) -> Column:
     """``yyyyMMdd`` text of a wall-clock timestamp."""
-    return F.date_format(ts, "yyyyMMdd")
+    return F.translate(F.substring(ts.cast("string"), 1, 10), "-", "")
+
+
+def wall_clock_literal(value: _dt.datetime) -> Column:
+    """``value`` as a wall-clock timestamp, whatever the time zones of session and process."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

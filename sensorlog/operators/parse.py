@@ -18,7 +18,7 @@ LANDING_ROOT = "/landing/"
 
 def station_file_pattern(root: str = LANDING_ROOT) -> str:
     """Paths of log files in station folders: ``{root}wx_*/.../*.txt``, case-sensitive."""
-    return "^" + re.escape(root.rstrip("/") + "/") + r"wx_[^/]*/(?:.*/)?[^/]*\.txt$"
+    return "^" + re.escape(root.rstrip("/") + "/") + r"wx_[^/]*/(?:.*/)?[^/]*\.txt\z"
 
 
 def scan_ndjson(lines: DataFrame, root: str = LANDING_ROOT, keep: list[str] | None = None) -> DataFrame:

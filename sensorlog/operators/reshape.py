@@ -144,7 +144,7 @@ def json_records(rollup_df: DataFrame) -> DataFrame:
     metrics = [F.when(~F.isnan(F.col(m)), F.col(m)).alias(m) for m in METRIC_NAMES]
     record = F.to_json(
         F.struct(
-            F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+            F.translate(F.substring(F.col("timestamp").cast("string"), 1, 19), " ", "T").alias("timestamp"),
             F.col("station"),
             *metrics,
         ),

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ..schema import METRICS
 
+ROUNDING = 1e-12  # relative error of a mean; equal values would else lie outside a band of no width
 
-def sigma_clip(readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 100) -> DataFrame:
+
+def sigma_clip(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per station, drop temperatures more than ``sigmas`` population standard
     deviations from the mean, again and again, until a round drops nothing.
 
@@ -30,20 +32,20 @@ def sigma_clip(readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 100)
             "bands", F.array().cast("array<struct<m:double,s:double>>")
         ).withColumn("kept", F.col("total"))
         state = state.checkpoint()
-        for _ in range(max_rounds):
-            within = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"])
+        while True:
+            within = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"] + ROUNDING * F.abs(b["m"]))
             stats = (
                 values.join(state.select("station", "bands"), "station")
                 .where(within)
                 .groupBy("station")
                 .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"), F.count(F.lit(1)).alias("n"))
             )
-            band_ok = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"])
+            band_ok = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"] + ROUNDING * F.abs(b["m"]))
             nxt_band = F.struct(F.col("m").alias("m"), F.col("s").alias("s"))
             counted = (
                 values.join(state.select("station", "bands"), "station")
                 .join(stats, "station")
-                .where(band_ok & (F.abs(F.col("x") - F.col("m")) <= F.lit(sigmas) * F.col("s")))
+                .where(band_ok & (F.abs(F.col("x") - F.col("m")) <= F.lit(sigmas) * F.col("s") + ROUNDING * F.abs("m")))
                 .groupBy("station")
                 .agg(F.count(F.lit(1)).alias("kept_next"))
             )
@@ -62,7 +64,7 @@ def sigma_clip(readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 100)
             state = new_state.drop("prev_kept")
             if changed == 0:
                 break
-        within = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"])
+        within = F.forall("bands", lambda b: F.abs(F.col("x") - b["m"]) <= F.lit(sigmas) * b["s"] + ROUNDING * F.abs(b["m"]))
         final = (
             values.join(state.select("station", "bands"), "station")
             .where(within)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import floor_minutes
+from ..functions.timestamps import floor_minutes, wall_clock_literal
 from ..schema import METRIC_NAMES, METRICS, RANGES, metric, time_range
 
 ROLLUP_COLUMNS = ["timestamp", "station", *METRIC_NAMES]
@@ -59,21 +59,20 @@ def bounds_for(range_name: str, latest: _dt.datetime) -> tuple[_dt.datetime, _dt
     return latest - _dt.timedelta(days=r.lookback_days), latest
 
 
-def in_window(start: _dt.datetime, end: _dt.datetime, ts: str = "dt", day: str | None = "day") -> Column:
+def in_window(start: _dt.datetime, end: _dt.datetime, ts: str = "dt", day: str | None = None) -> Column:
     """``start <= ts <= end``; with a ``day`` partition column, the same bounds on it too,
     so that only the partitions of the window (and the NULL-day partition) are read.
 
-    The day predicate relies on the table invariant that a non-NULL ``day`` is the date
-    of ``dt``, which every writer in this package maintains. Rows whose ``day`` is NULL
-    are always read, so a missing partition value never hides a reading.
+    Give ``day`` only for tables that this package wrote, in which it is the date of
+    ``dt``. Rows whose ``day`` is NULL are always read.
     """
-    cond = F.col(ts).between(F.lit(start), F.lit(end))
+    cond = F.col(ts).between(wall_clock_literal(start), wall_clock_literal(end))
     if day is not None:
         cond = cond & (F.col(day).isNull() | F.col(day).between(F.lit(start.date()), F.lit(end.date())))
     return cond
 
 
-def trailing_window(readings: DataFrame, range_name: str, latest: _dt.datetime | None = None) -> DataFrame:
+def trailing_window(readings: DataFrame, range_name: str, latest: _dt.datetime | None = None, day: str | None = None) -> DataFrame:
     """Readings with ``window_start <= dt <= window_end`` for one range; rows unchanged."""
     time_range(range_name)
     if latest is None:
@@ -81,7 +80,6 @@ def trailing_window(readings: DataFrame, range_name: str, latest: _dt.datetime |
     if latest is None:
         return readings.where(F.lit(False))
     start, end = bounds_for(range_name, latest)
-    day = "day" if "day" in readings.columns else None
     return readings.where(in_window(start, end, day=day))
 
 

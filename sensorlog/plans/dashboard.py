@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import floor_minutes
+from ..functions.timestamps import floor_minutes, wall_clock_literal
 from ..operators import reshape, timeseries
 from ..schema import METRIC_NAMES, METRICS, RANGES, metric, time_range
 from ..session import configure, scratch_path
@@ -293,14 +293,13 @@ def all_range_series(readings: DataFrame) -> DataFrame:
         return spark.createDataFrame([], schema)
     widest = max(RANGES.values(), key=lambda r: r.lookback_days)
     start, end = timeseries.bounds_for(widest.name, latest)
-    day = "day" if "day" in readings.columns else None
-    base = readings.where(timeseries.in_window(start, end, day=day))
+    base = readings.where(timeseries.in_window(start, end))
     tags = []
     for r in RANGES.values():
         lo, _ = timeseries.bounds_for(r.name, latest)
         tags.append(
             F.when(
-                F.col("dt") >= F.lit(lo),
+                F.col("dt") >= wall_clock_literal(lo),
                 F.struct(F.lit(r.name).alias("range_name"), floor_minutes(F.col("dt"), r.bucket_minutes).alias("timestamp")),
             )
         )

@@ -23,7 +23,7 @@ def test_rollup_pushes_both_bounds_and_prunes_columns(spark, small):
 def test_window_prunes_day_partitions(spark, small):
     path = load_plans._copy_readings(spark, small)
     table = store.read_store(spark, path)
-    plan = _plan(timeseries.trailing_window(table, "week"))
+    plan = _plan(timeseries.trailing_window(table, "week", day="day"))
     assert "PartitionFilters: [" in plan and "isnull(day" in plan
 
 
