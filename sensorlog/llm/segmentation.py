@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-import math
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from ..sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 LATTICE_CHARACTERS = 1_000_000  # text that shares a lattice
+STEP = np.uint64(0x9E3779B97F4A7C15)  # between the states of a random sequence
 
 
 class Vocabulary:
@@ -74,12 +75,21 @@ class Vocabulary:
             left = left[~hit & (here != -1)]
         return found
 
-    def ids(self, pieces: np.ndarray) -> np.ndarray:
-        """Vocabulary ids of a segmentation, with the bytes of characters that have no piece."""
-        if not (pieces >= self.size).any():
-            return pieces
-        coded = [[p] if p < self.size else self.byte_ids[list(encoded(p - self.size))] for p in pieces.tolist()]
-        return np.concatenate(coded)
+    def spell(self, pieces: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``pieces`` with the bytes of characters that have no piece, and where ``ends`` moved."""
+        at = np.flatnonzero(pieces >= self.size)
+        codes, which = np.unique(pieces[at] - self.size, return_inverse=True)
+        spelled = [encoded(c) for c in codes.tolist()]
+        widths = np.array([len(c) for c in spelled], np.int64)[which]
+        table = np.array([[*c.ljust(4, b"\0")] for c in spelled], np.int64).reshape(-1, 4)
+        repeats = np.ones(len(pieces), np.int64)
+        repeats[at] = widths
+        places = np.concatenate([[0], np.cumsum(repeats)])
+        out = np.repeat(pieces, repeats)
+        for i in range(4):
+            longer = widths > i
+            out[places[at[longer]] + i] = self.byte_ids[table[which[longer], i]]
+        return out, places[ends]
 
 
 def encoded(code: int) -> bytes:
@@ -90,8 +100,9 @@ class Lattice:
     """All ways to cut some texts into pieces, with their probabilities.
 
     The probability of a segmentation is proportional to the product of its pieces' weights.
-    Texts are rows of independent stretches, and equal stretches share their nodes. Edges are
-    arrays: ``first`` is the first edge of each node, and ``reach`` the node plus the probability
+    Texts are rows of independent stretches, and equal stretches share their nodes: stretch i
+    belongs to text ``owner[i]``, whose stretches start at ``begin``, and starts at node
+    ``starts[i]``. Edges are arrays: ``first`` is the first edge of each node, and ``reach`` the node plus the probability
     of its edges up to this one, so a random number u picks the first edge that reaches node + u.
     """
 
@@ -102,7 +113,10 @@ class Lattice:
         for stretch in places:
             places[stretch] = size
             size += len(stretch) + 1
-        self.starts = [np.fromiter(map(places.__getitem__, row), np.int64, len(row)) for row in rows]
+        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+        self.begin = np.cumsum(lengths) - lengths
+        self.owner = np.repeat(np.arange(len(rows)), lengths)
+        self.starts = np.fromiter(map(places.__getitem__, itertools.chain.from_iterable(rows)), np.int64, int(lengths.sum()))
         self.build(vocabulary, "\0".join([*places, ""]), np.array(list(map(len, places)), np.int64))
 
     def build(self, vocabulary: Vocabulary, joined: str, lengths: np.ndarray) -> None:
@@ -142,7 +156,7 @@ class Lattice:
         edge = chance > 0
         last = longest - 1 - edge[:, ::-1].argmax(1)
         reach = np.cumsum(chance, 1)
-        reach[np.arange(size), last] = 1.0
+        reach[np.arange(size), last] = 2.0  # out of reach of rounding
         start, length = np.nonzero(edge)
         self.reach, self.chance = start + reach[edge], chance[edge]
         self.piece = pieces[edge]
@@ -152,11 +166,29 @@ class Lattice:
         self.start = start
 
 
-def walk(lattice: Lattice, nodes: np.ndarray, stretch: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Draw a path from every node to its stretch's end: (edge, stretch) in reading order."""
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, scrambled so that near ones become unlike."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def uniform(states: np.ndarray) -> np.ndarray:
+    """A random number between 0 and 1, both excluded, for each state."""
+    return ((mixed(states) >> np.uint64(12)) + 0.5) * 2.0**-52
+
+
+def states(seeds: np.ndarray, places: np.ndarray, draw: int) -> np.ndarray:
+    """Random states that depend on a text's seed, a place in the text and the draw alone."""
+    return mixed(mixed(seeds + np.uint64(draw)) + places.astype(np.uint64) * STEP)
+
+
+def walk(lattice: Lattice, nodes: np.ndarray, stretch: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draw a path from every node to its stretch's end: edges, each with its stretch."""
     edges, stretches = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     while len(nodes):
-        edge, drawn = lattice.first[nodes], nodes + rng.random(len(nodes))
+        state = state + STEP
+        edge, drawn = lattice.first[nodes], nodes + uniform(state)
         short = np.flatnonzero(lattice.reach[edge] <= drawn)
         while len(short):
             edge[short] += 1
@@ -165,75 +197,130 @@ def walk(lattice: Lattice, nodes: np.ndarray, stretch: np.ndarray, rng: np.rando
         stretches.append(stretch)
         nodes = lattice.target[edge]
         on = nodes >= 0
-        nodes, stretch = nodes[on], stretch[on]
-    stretches = np.concatenate(stretches)
-    order = np.argsort(stretches, kind="stable")
-    return np.concatenate(edges)[order], stretches[order]
+        nodes, stretch, state = nodes[on], stretch[on], state[on]
+    return np.concatenate(edges), np.concatenate(stretches)
 
 
 class Drawn:
-    """A segmentation that was drawn, and the best perturbed score of each way to leave it.
+    """One segmentation of each of ``texts``, and the best perturbed score of each way to leave it.
 
-    ``bounds[i]`` belongs to all segmentations that agree before piece i and go on with another
-    one there. At ``first``, where this one left an earlier one, those in ``used`` are out.
+    The pieces of text t are ``edges[ends[t]:ends[t + 1]]``. ``bounds[i]`` belongs to all
+    segmentations that agree before piece i and go on with another one there. At ``first[t]``,
+    where this one left an earlier one, the edges in ``used[t]`` (filled up with -1) are out.
     """
 
-    def __init__(self, lattice: Lattice, edges, stretches, score: float, first: int, used: list[int], rng):
-        self.edges, self.stretches, self.score, self.first, self.used = edges, stretches, score, first, used
-        chance = lattice.chance[edges]
-        log = np.log(chance)
-        self.log = float(log.sum())
-        node = lattice.start[edges]
-        others = lattice.first[node + 1] - lattice.first[node] - 1
-        left = np.where(others > 0, np.maximum(1.0 - chance, 1e-300), 0.0)
-        if first < len(edges):
-            ways = lattice.first[node[first] + 1] - lattice.first[node[first]]
-            left[first] = max(1.0 - lattice.chance[used].sum(), 1e-300) if len(used) < ways else 0.0
+    def __init__(self, lattice: Lattice, texts, edges, stretches, score, first, used, state):
+        self.texts, self.edges, self.stretches, self.score, self.first, self.used = texts, edges, stretches, score, first, used
+        self.owner = lattice.owner[stretches]
+        self.ends = np.searchsorted(self.owner, np.arange(len(score) + 1))
+        chance, node = lattice.chance[edges], lattice.start[edges]
+        before = np.concatenate([[0.0], np.cumsum(np.log(chance))])
+        self.log = before[self.ends[1:]] - before[self.ends[:-1]]
+        ways = lattice.first[node + 1] - lattice.first[node]
+        left = np.where(ways > 1, np.maximum(1.0 - chance, 1e-300), 0.0)
+        parted = np.flatnonzero(np.diff(self.ends))
+        at, out = first[parted], used[parted]
+        rest = 1.0 - np.where(out >= 0, lattice.chance[out], 0.0).sum(1)
+        left[at] = np.where((out >= 0).sum(1) < ways[at], np.maximum(rest, 1e-300), 0.0)
+        place = np.arange(len(edges)) - self.ends[self.owner]
         with np.errstate(divide="ignore"):
-            mass = np.cumsum(log) - log + np.log(left)
+            mass = before[:-1] - before[self.ends[self.owner]] + np.log(left)
             # A Gumbel variable at ``mass``, given that it is below the best score of this part.
-            self.bounds = mass - np.log(np.exp(mass - score) - np.log(rng.random(len(edges))))
-        self.bounds[:first] = -np.inf
+            drawn = uniform(states(state[self.owner], place, 0))
+            self.bounds = mass - np.log(np.exp(mass - score[self.owner]) - np.log(drawn))
+        self.bounds[np.arange(len(edges)) < first[self.owner]] = -np.inf
+        self.find_best()
+
+    def find_best(self) -> None:
+        """Find the highest bound of every text (``peak``) and its piece (``best``)."""
+        some = np.flatnonzero(np.diff(self.ends))
+        self.peak, self.best = np.full(len(self.score), -np.inf), np.zeros(len(self.score), np.int64)
+        if len(some):
+            self.peak[some] = np.maximum.reduceat(self.bounds, self.ends[some])
+            at = np.flatnonzero(self.bounds == self.peak[self.owner])
+            self.best[self.owner[at]] = at
+
+
+def branch(lattice: Lattice, drawn: list[Drawn], source: np.ndarray, score: np.ndarray, seeds: np.ndarray) -> Drawn:
+    """Open the best part of every text, which ``drawn[source]`` holds, and draw its best segmentation."""
+    draw, count = len(drawn), len(score)
+    kept, parts = [], []
+    for i, d in enumerate(drawn):
+        texts = np.flatnonzero((source == i) & (score > -np.inf))
+        at = d.best[texts]
+        limit = np.zeros(count, np.int64)
+        limit[texts] = at
+        before = np.arange(len(d.edges)) < limit[d.owner]
+        kept.append((d.edges[before], d.stretches[before]))
+        alone = np.full_like(d.used[texts], -1)
+        alone[:, 0] = d.edges[at]
+        used = np.where((at == d.first[texts])[:, None], d.used[texts], alone)
+        parts.append((texts, d.edges[at], d.stretches[at], used))
+        d.bounds[at] = -np.inf
+        d.find_best()
+    texts, edge, stretch, out = map(np.concatenate, zip(*parts))
+    node = lattice.start[edge]
+    most = int((lattice.first[node + 1] - lattice.first[node]).max())
+    ways = lattice.first[node][:, None] + np.arange(most)
+    free = (ways < lattice.first[node + 1][:, None]) & ~(ways[:, :, None] == out[:, None, :]).any(2)
+    reach = np.cumsum(np.where(free, lattice.chance[np.minimum(ways, len(lattice.chance) - 1)], 0.0), 1)
+    state = states(seeds, np.zeros(count), 2 * draw)
+    row = np.arange(len(texts))
+    edge = ways[row, (free & (reach >= uniform(state[texts])[:, None] * reach[:, -1:])).argmax(1)]
+    out[row, (out >= 0).sum(1)] = edge
+    last = np.full(count, len(lattice.starts))
+    last[texts] = stretch
+    later = np.flatnonzero(np.arange(len(lattice.starts)) > last[lattice.owner])
+    target = lattice.target[edge]
+    begun = target >= 0  # the rest of the stretch in which the part lies
+    nodes, stretches = np.concatenate([target[begun], lattice.starts[later]]), np.concatenate([stretch[begun], later])
+    rest = walk(lattice, nodes, stretches, walk_states(lattice, stretches, seeds, draw))
+    edges, stretches = map(np.concatenate, zip(*kept, (edge, stretch), rest))
+    order = np.argsort(stretches, kind="stable")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    first, used = np.zeros(count, np.int64), np.full((count, out.shape[1]), -1)
+    first[texts], used[texts] = places[sum(len(e) for e, _ in kept) + row], out
+    return Drawn(lattice, np.sort(texts), edges[order], stretches[order], score, first, used, state)
+
+
+def walk_states(lattice: Lattice, stretches: np.ndarray, seeds: np.ndarray, draw: int) -> np.ndarray:
+    text = lattice.owner[stretches]
+    return states(seeds[text], stretches - lattice.begin[text], 2 * draw + 1)
 
 
-def sample_segmentations(lattice: Lattice, text: int, count: int, seed: int) -> list[tuple[np.ndarray, float, float, float]]:
-    """Draw up to ``count`` different segmentations of a text of the lattice, without replacement.
+def sample_segmentations(lattice: Lattice, seeds: np.ndarray, count: int) -> list[tuple[Drawn, np.ndarray]]:
+    """Draw up to ``count`` different segmentations of every text of the lattice, without replacement.
 
-    Each is (pieces, log probability, perturbed score, log inclusion probability), best score
-    first. An A* search over the tree of beginnings opens the part with the highest best
-    perturbed score, which finds the top scores without trying the rest. A text with fewer
-    segmentations gives all of them.
+    Gives (segmentations, log inclusion probabilities) for the best perturbed score of every
+    text, then for the second best and so on. An A* search over the tree of beginnings opens
+    the part with the highest best perturbed score, which finds the top scores without trying
+    the rest. All texts take their steps together, but the random numbers of a text depend on
+    its seed alone. A text with fewer segmentations gives all of them.
     """
-    starts = lattice.starts[text]
-    rng = np.random.Generator(np.random.PCG64(seed))
-    edges, stretches = walk(lattice, starts, np.arange(len(starts)), rng)
-    drawn = [Drawn(lattice, edges, stretches, rng.gumbel(), 0, edges[:1].tolist(), rng)]
+    every = np.arange(len(lattice.starts))
+    edges, stretches = walk(lattice, lattice.starts, every, walk_states(lattice, every, seeds, 0))
+    order = np.argsort(stretches, kind="stable")
+    edges, stretches = edges[order], stretches[order]
+    state = states(seeds, np.zeros(len(seeds)), 0)
+    first = np.searchsorted(lattice.owner[stretches], np.arange(len(seeds)))
+    used = np.full((len(seeds), count + 1), -1)
+    if len(edges):
+        used[:, 0] = edges[np.minimum(first, len(edges) - 1)]
+    drawn = [Drawn(lattice, np.arange(len(seeds)), edges, stretches, -np.log(-np.log(uniform(state))), first, used, state)]
     while True:
-        best = max(drawn, key=lambda d: d.bounds.max(initial=-np.inf))
-        bound = float(best.bounds.max(initial=-np.inf))
-        if len(drawn) == count or bound == -np.inf:
+        peaks = np.stack([d.peak for d in drawn])
+        bound = peaks.max(0)
+        if len(drawn) == count or not (bound > -np.inf).any():
             break
-        at = int(best.bounds.argmax())
-        best.bounds[at] = -np.inf
-        used = best.used if at == best.first else [int(best.edges[at])]
-        node = lattice.start[best.edges[at]]
-        ways = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), used)
-        reach = np.cumsum(lattice.chance[ways])
-        edge = int(ways[min(np.searchsorted(reach, rng.random() * reach[-1], "right"), len(ways) - 1)])
-        here, target = best.stretches[at], lattice.target[edge]
-        begun = [target] if target >= 0 else []  # the rest of this stretch
-        nodes = np.concatenate([np.array(begun, np.int64), starts[here + 1:]])
-        rest, rest_stretches = walk(lattice, nodes, np.arange(len(starts) - len(nodes), len(starts)), rng)
-        drawn.append(Drawn(
-            lattice, np.concatenate([best.edges[:at], [edge], rest]), np.concatenate([best.stretches[:at + 1], rest_stretches]),
-            bound, at, [*used, edge], rng,
-        ))
-    return [(lattice.piece[d.edges], d.log, float(d.score), log_inclusion(d.log - bound)) for d in drawn]
-
-
-def log_inclusion(gap: float) -> float:
+        drawn.append(branch(lattice, drawn, peaks.argmax(0), bound, seeds))
+    return [(d, log_inclusion(d.log - bound)) for d in drawn]
+
+
+def log_inclusion(gap: np.ndarray) -> np.ndarray:
     """log(1 - exp(-exp(gap))): the chance to beat the best score that was left out."""
-    return gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 700.0))))
+    with np.errstate(divide="ignore"):
+        return np.where(gap < -30, gap, np.log(-np.expm1(-np.exp(np.minimum(gap, 700.0)))))
 
 
 @functools.lru_cache(maxsize=1)
@@ -264,21 +351,20 @@ def sample_pieces(docs: DataFrame, model_file: str, count: int = 2) -> DataFrame
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "sample", "pieces", "log_prob", "score", "log_inclusion"]
-    types = [None, pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model_file)
         for batch in batches:
             for part in by_size(batch):
                 lattice = Lattice(vocabulary, [t.as_py() or "" for t in part["text"]])
-                rows = [
-                    (i, n, vocabulary.ids(pieces).astype(np.int32), *scores)
-                    for i, seed in enumerate(part["seed"].to_pylist())
-                    for n, (pieces, *scores) in enumerate(sample_segmentations(lattice, i, count, seed), 1)
-                ]
-                which, *columns = zip(*rows)
-                arrays = [pa.array(c, t) for c, t in zip(columns, types[1:])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(which)), *arrays], names)
+                seeds = part["seed"].to_numpy(zero_copy_only=False).astype(np.uint64)
+                for n, (drawn, inclusion) in enumerate(sample_segmentations(lattice, seeds, count), 1):
+                    texts = drawn.texts
+                    ids, ends = vocabulary.spell(lattice.piece[drawn.edges], np.append(drawn.ends[texts], drawn.ends[-1]))
+                    pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                    numbers = [pa.array(v[texts]) for v in (drawn.log, drawn.score, inclusion)]
+                    samples = pa.array(np.full(len(texts), n, np.int32))
+                    yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(texts)), samples, pieces, *numbers], names)
 
     seeded = docs.select("doc_id", "text", F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 63) - 1)).alias("seed"))
     return seeded.mapInArrow(run, f"doc_id {kind}, sample int, pieces array<int>, log_prob double, score double, log_inclusion double")

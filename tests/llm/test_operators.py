@@ -237,11 +237,12 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
 
 def test_samples_follow_the_probabilities_without_replacement():
     vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
-    lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"]), Counter(), Counter(), {}
-    for seed in range(4000):
-        for place, (pieces, log, _, _) in enumerate(segmentation.sample_segmentations(lattice, 0, 2, seed)):
-            chance[tuple(pieces)] = math.exp(log)
-            (second if place else first)[tuple(pieces)] += 1
+    lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"] * 4000), Counter(), Counter(), {}
+    for place, (drawn, _) in enumerate(segmentation.sample_segmentations(lattice, np.arange(4000, dtype=np.uint64), 2)):
+        for text, log in enumerate(drawn.log):
+            pieces = tuple(lattice.piece[drawn.edges[drawn.ends[text]:drawn.ends[text + 1]]].tolist())
+            chance[pieces] = math.exp(log)
+            (second if place else first)[pieces] += 1
     for path, p in chance.items():
         after = sum(q * p / (1 - q) for other, q in chance.items() if other != path)
         assert abs(first[path] / 4000 - p) < 0.04 and abs(second[path] / 4000 - after) < 0.04
@@ -250,3 +251,21 @@ def test_samples_follow_the_probabilities_without_replacement():
 def test_documents_checksums(spark, small):
     for r in sharding.shard_documents(spark, small).join(spark.read.parquet(f"{small}/documents.parquet"), "doc_id").collect():
         assert (r.size, r.text_crc32) == (len(r.text.encode()) + 1, zlib.crc32(r.text.encode()))
+
+
+def test_segmentations_do_not_depend_on_the_other_texts():
+    vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    texts = ["", "a river bank", "\u2603 snow", "a river bank", "of the", "x"]
+    seeds = np.array([1, 2, 3, 4, 5, 6], np.uint64)
+
+    def sampled(rows):
+        lattice = segmentation.Lattice(vocabulary, [texts[r] for r in rows])
+        found = [set() for _ in rows]
+        for drawn, _ in segmentation.sample_segmentations(lattice, seeds[rows], 5):
+            for text in drawn.texts:
+                found[text].add(tuple(lattice.piece[drawn.edges[drawn.ends[text]:drawn.ends[text + 1]]].tolist()))
+        return found
+
+    together = sampled(list(range(6)))
+    assert [sampled([r])[0] for r in range(6)] == together
+    assert [len(f) for f in together] == [1, 5, 5, 5, 5, 2]
