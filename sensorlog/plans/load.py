@@ -31,29 +31,29 @@ def upsert_store(
     """Merge ``source`` (one row per key) into the table at ``path``; returns the days
     rewritten.
 
-    Only the days the batch's keys fall in (and the NULL-day partition) are read, and of
-    those only the days where some row is inserted or actually changes are staged and
-    rewritten, so a repeated batch writes nothing.
+    Stored rows meet the batch by their ``dt``, whatever ``day`` they are filed under. Only
+    the day partitions that a row enters or leaves are staged and rewritten, so a repeated
+    batch writes nothing. A commit that an earlier run left unfinished is finished first.
     """
+    store.finish_commit(spark, path)
     days = merge.touched_days(source)
     if not days:
         return []
-    target = store.read_store(spark, path).where(merge.in_days(days))
-    merged = merge.merge_readings(target, source, guarded=guarded, flag_changes=True).persist(
+    table = store.read_store(spark, path)
+    near = merge.on_dates(days)
+    merged = merge.merge_readings(table.where(near), source, guarded=guarded, flag_changes=True).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        flags = merged.where(F.col("_changed") | F.col("_left_null_day")).select("day", "_left_null_day")
-        rows = flags.groupBy("day").agg(F.max("_left_null_day").alias("_n")).collect()
-        changed_days = sorted(r["day"] for r in rows if r["day"] is not None)
-        null_day = any(r["_n"] for r in rows) or any(r["day"] is None for r in rows)
-        if not changed_days and not null_day:
+        changed = [r["d"] for r in merged.select(F.explode("_days").alias("d")).distinct().collect()]
+        if not changed:
             return []
-        keep = F.col("day").isin(changed_days) | (F.col("day").isNull() & F.lit(null_day))
+        dated = sorted(d for d in changed if d is not None)
+        rewritten = F.coalesce(F.col("day").isin(dated), F.lit(None in changed))
         staging = staging or scratch_path(spark, "staged-days")
-        store.stage_days(merged.where(keep).drop("_changed", "_left_null_day"), staging)
-        store.commit_staged(spark, staging, path)
-        return changed_days
+        store.stage_days(merged.drop("_days").unionByName(table.where(~near)).where(rewritten), staging)
+        store.commit_staged(spark, staging, path, changed)
+        return dated
     finally:
         merged.unpersist()
 
@@ -69,7 +69,7 @@ def load_landing(
     """Load landed lines (``path, line_no, line``) into the table at ``path``.
 
     Selects station-folder log files, validates and parses each line once, appends
-    the rejects with their reason to ``quarantine``, keeps the latest version of every
+    the rejects that ``quarantine`` does not hold yet to it with their reason, keeps the latest version of every
     key and merges it with the version guard. Safe to rerun: a second load of the same
     lines changes nothing. Returns the touched days.
     """
@@ -79,6 +79,9 @@ def load_landing(
         rejects = classified.where(~F.col("status").isin("ok", "blank")).select(
             "path", "line_no", "line", F.col("status").alias("reason")
         )
+        if store.exists(spark, quarantine):
+            known = spark.read.schema(rejects.schema).parquet(quarantine).select("path", "line_no")
+            rejects = rejects.join(known, ["path", "line_no"], "left_anti").select(*rejects.columns)
         rejects.write.mode("append").parquet(quarantine)
         loadable = classified.where(F.col("status") == "ok").select(*READING_COLUMNS, F.col("trimmed").alias("line"))
         latest = dedup.dedup_latest(loadable)
@@ -125,7 +128,7 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, table_path_: str, chan
     days = sorted(r["d"] for r in buckets.select(F.to_date("timestamp").alias("d")).distinct().collect())
     if not days:
         return
-    table = store.read_store(spark, table_path_).where(merge.in_days(days))
+    table = store.read_store(spark, table_path_).where(merge.on_dates(days))
     fresh = hourly_rollup(table.join(buckets, [floor_hour(table["dt"]) == buckets["timestamp"], table["station"] == buckets["station"]], "left_semi"))
     old = spark.read.parquet(hourly_path).where(F.col("day").isin(days)).select(*HOURLY_COLUMNS)
     kept = old.join(buckets, (old["timestamp"] == buckets["timestamp"]) & old["station"].eqNullSafe(buckets["station"]), "left_anti")

@@ -1,5 +1,5 @@
 """Streaming jobs over a tables folder: its recorded landing zone is laid out as landing
-chunks in ``landed_at`` order under the session's shared folder and streamed through
+chunks by day under the session's shared folder and streamed through
 the jobs with an ``availableNow`` trigger; each job returns its final result table."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_dir = _landing(spark, tables_dir)
     table = load_plans._copy_readings(spark, tables_dir)
     ingest.ingest_stream(
-        spark, landing_dir, table, scratch_path(spark, "quarantine"), scratch_path(spark, "ckpt"), files_per_batch=1
+        spark, landing_dir, table, scratch_path(spark, "quarantine"), scratch_path(spark, "ckpt")
     )
     return store.read_store(spark, table)
 

@@ -1,60 +1,44 @@
-"""Streaming landing gate with zero allowed lateness, one timestamp of state per station.
-
-Spark's event-time watermark is global and would let a fast station make a slow
-one's readings late, so the gate keeps its own per-station mark in
-``applyInPandasWithState``. All rows landed at the same time form one cycle; the mark is
-fixed during a cycle and advanced only after it, to the greatest passed time. A cycle
-must reach the gate within one micro-batch, in landing order: read a landing zone whose
-files each hold whole cycles one file per trigger (see ``stage_recorded_landing``), or
-trigger only after a cycle's chunk is complete and without a file limit.
+"""Streaming landing gate with zero allowed lateness.
+
+Spark's event-time watermark is global and would let a fast station make a slow one's
+readings late, so the gate keeps its own marks per station. All rows landed at the same time
+form one cycle. A row passes if it is later than everything its station sent in earlier
+cycles, so the mark of a cycle is a running maximum over one row per station and cycle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import parse, timeseries
 from .ingest import _run, landing_stream
 
-GATE_OUTPUT = "path string, line_no int, station string, dt timestamp_ntz, landed_at timestamp_ntz"
-GATE_STATE = "mark timestamp_ntz"
-
-
-def _gate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        mark = state.get[0]
-    else:
-        initial = rows["initial_mark"].dropna()
-        mark = initial.iloc[0] if len(initial) else None
-    out = []
-    for _, cycle in rows.sort_values(["landed_at", "path", "line_no"]).groupby("landed_at", sort=True):
-        passed = cycle if mark is None or pd.isna(mark) else cycle[cycle["dt"] > mark]
-        if len(passed):
-            top = passed["dt"].max()
-            mark = top if mark is None or pd.isna(mark) or top > mark else mark
-            out.append(passed[["path", "line_no", "station", "dt", "landed_at"]])
-    if mark is not None and not pd.isna(mark):
-        state.update((pd.Timestamp(mark).to_pydatetime(),))
-    if out:
-        yield pd.concat(out, ignore_index=True)
-
-
-def gate_rows(stream: DataFrame, watermarks: DataFrame, root: str = parse.LANDING_ROOT) -> DataFrame:
-    """Apply the gate to a stream of landed lines; ``watermarks`` (``station, last_ts``)
-    gives each station's starting mark."""
-    rows = parse.classify_lines(parse.scan_ndjson(stream, root, keep=["landed_at"]))
-    rows = rows.where(F.col("status") == "ok").select("path", "line_no", "station", "dt", "landed_at")
-    marks = watermarks.select("station", F.col("last_ts").alias("initial_mark"))
-    rows = rows.join(marks, "station", "left")
-    return rows.groupBy("station").applyInPandasWithState(
-        _gate, GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+GATE_COLUMNS = ["path", "line_no", "station", "dt", "landed_at"]
+TOPS_SCHEMA = "station string, landed_at timestamp_ntz, top timestamp_ntz"
+
+
+def cycle_marks(rows: DataFrame, tops: DataFrame) -> DataFrame:
+    """The ``mark`` that each station's rows of each cycle must exceed (NULL: none yet).
+
+    ``tops`` holds the newest time by station and cycle from before, with a NULL
+    ``landed_at`` for all that is older than the station's last cycle.
+    """
+    found = rows.groupBy("station", "landed_at").agg(F.max("dt").alias("top"))
+    every = tops.unionByName(found).groupBy("station", "landed_at").agg(F.max("top").alias("top"))
+    order = Window.partitionBy("station").orderBy(F.col("landed_at").asc_nulls_first())
+    return every.withColumn("mark", F.max("top").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def last_tops(marks: DataFrame) -> DataFrame:
+    """What later batches need: each station's last cycle, and the mark before it.
+
+    A cycle whose files reach the gate in two batches is therefore judged by one mark.
+    """
+    last = marks.groupBy("station").agg(F.max(F.struct("landed_at", "top", "mark")).alias("last"))
+    before = F.struct(F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.col("last.mark").alias("top"))
+    latest = F.struct(F.col("last.landed_at").alias("landed_at"), F.col("last.top").alias("top"))
+    return last.select("station", F.inline(F.array(before, latest)))
 
 
 def late_gate_stream(
@@ -65,9 +49,30 @@ def late_gate_stream(
     checkpoint: str,
     available_now: bool = True,
     root: str = parse.LANDING_ROOT,
+    files_per_batch: int | None = None,
 ):
-    """Run the gate over the landing stream, appending passed rows to ``out``."""
-    marks = timeseries.station_watermarks(readings.where(F.col("station").isNotNull()))
-    passed = gate_rows(landing_stream(spark, landing_dir, 1), marks, root)
-    query = passed.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    """Run the gate over the landing stream; the rows that batch N passes go to ``out/batch=N``.
+
+    Cycles must arrive in landing order, but may share a batch or be split over several.
+    Each batch writes its marks below ``checkpoint`` and starts from those of the batch
+    before, so a batch that is replayed after a failure gives the same rows.
+    """
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            tops = spark.read.schema(TOPS_SCHEMA).parquet(f"{checkpoint}/marks/{batch_id - 1}")
+        else:
+            stored = timeseries.station_watermarks(readings.where(F.col("station").isNotNull()))
+            tops = stored.select("station", F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.col("last_ts").alias("top"))
+        rows = parse.loadable_readings(parse.scan_ndjson(batch, root, keep=["landed_at"]))
+        rows = rows.where(F.col("landed_at").isNotNull()).select(*GATE_COLUMNS).persist()
+        marks = cycle_marks(rows, tops)
+        last_tops(marks).write.mode("overwrite").parquet(f"{checkpoint}/marks/{batch_id}")
+        judged = rows.join(marks, ["station", "landed_at"])
+        passed = judged.where(F.col("mark").isNull() | (F.col("dt") > F.col("mark"))).select(*GATE_COLUMNS)
+        passed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        rows.unpersist()
+
+    stream = landing_stream(spark, landing_dir, files_per_batch)
+    query = stream.writeStream.foreachBatch(judge).option("checkpointLocation", f"{checkpoint}/progress")
     return _run(query, available_now)

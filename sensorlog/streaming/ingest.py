@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,31 +32,11 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
-def stage_recorded_landing(lines: DataFrame, landing_dir: str, chunks: int | None = None, lines_per_chunk: int = 500_000) -> list[str]:
-    """Lay a recorded line table out as landing chunks in ``landed_at`` order.
-
-    Lines with the same ``landed_at`` (one landing cycle) stay in one chunk, each chunk
-    is a single file, and chunks are written one after another, oldest first. A file
-    stream reading one file per trigger therefore sees whole cycles in landing order,
-    which the late gate relies on. The number of chunks grows with the table (at least
-    four, at most ``lines_per_chunk`` lines each on average). Used to replay history
-    through the streaming jobs.
-    """
-    if chunks is None:
-        total = lines.count()
-        chunks = max(4, -(-total // lines_per_chunk))
-    times = lines.select("landed_at").distinct()
-    ranked = times.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy("landed_at")))
-    tagged = lines.join(ranked, "landed_at")
-    written = []
-    base = landing_dir.rstrip("/")
-    for k in range(1, chunks + 1):
-        part = tagged.where(F.col("_chunk") == k).select(*landing.LINE_COLUMNS)
-        folder = f"{base}/cycle={k:06d}"
-        part.coalesce(1).write.mode("errorifexists").parquet(folder)
-        landing.register_chunk(lines.sparkSession, landing_dir, f"{k:06d}")
-        written.append(folder)
-    return written
+def stage_recorded_landing(lines: DataFrame, landing_dir: str) -> None:
+    """Lay a recorded line table out as a landing zone with one chunk for each day of landing,
+    to replay history through the streaming jobs."""
+    rows = lines.select(*landing.LINE_COLUMNS, F.to_date("landed_at").alias("cycle"))
+    rows.hint("rebalance", "cycle").write.mode("errorifexists").partitionBy("cycle").parquet(landing_dir)
 
 
 def _run(query, available_now: bool):
@@ -114,7 +94,7 @@ def stream_rejects(
     spark: SparkSession, landing_dir: str, quarantine: str, checkpoint: str, available_now: bool = True, root: str = parse.LANDING_ROOT
 ):
     """Append every rejected line, with its reason, to the ``quarantine`` table, once."""
-    rejects = parse.reject_lines(parse.scan_ndjson(landing_stream(spark, landing_dir, 1), root))
+    rejects = parse.reject_lines(parse.scan_ndjson(landing_stream(spark, landing_dir), root))
     query = rejects.writeStream.format("parquet").option("path", quarantine).option("checkpointLocation", checkpoint)
     return _run(query, available_now)
 
@@ -127,7 +107,7 @@ def stream_watermarks(
     A streaming aggregation keeps one row of state per station; after each batch the
     full (station-sized) result replaces ``out``.
     """
-    rows = parse.loadable_readings(parse.scan_ndjson(landing_stream(spark, landing_dir, 1), root))
+    rows = parse.loadable_readings(parse.scan_ndjson(landing_stream(spark, landing_dir), root))
     marks = rows.groupBy("station").agg(F.max("dt").alias("last_ts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +161,7 @@ def stream_rollup_minute(
         kept.unionByName(fresh.select(*ROLLUP_COLUMNS)).withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(staged_r)
         spark.read.parquet(staged_r).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(rollup)
 
-    stream = landing_stream(spark, landing_dir, 1)
+    stream = landing_stream(spark, landing_dir)
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/progress")
     return _run(query, available_now)
 
