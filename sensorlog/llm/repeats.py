@@ -2,11 +2,14 @@
 
 A 200-byte string is filed under its least hash of 32 bytes. Equal strings have equal
 hashes, so the corpus falls apart into small groups of text stretches that can be searched
-for repeats on their own, and stretches that share their hash with no other are done.
+for repeats on their own, and stretches that share their hash with no other are done. A
+common line brings all its surroundings into one group. Such a group is filed again by
+hashes of more bytes, which reach beyond the line, and in the end by whole strings.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +25,22 @@ from .staging import written
 
 WIDTH = 200
 GRAM = 32  # bytes that are hashed together
+WIDER = 3  # times as many are when a group is filed again
 GROUP_BYTES = 1 << 16  # text that is merged in one group
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the GRAM bytes from each place on."""
-    values = data.astype(np.uint64)
-    for width, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0x85EBCA77C2B2AE63), (16, 0x27D4EB2F165667C5)):
-        values = values[:-width] * np.uint64(factor) + values[width:]
+def gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each place on."""
+    values, width = data.astype(np.uint64), 1
+    for factor in itertools.cycle(FACTORS):
+        if width == size:
+            return values
+        step = min(width, size - width)
+        values = values[:-step] * np.uint64(factor) + values[step:]
         values ^= values >> np.uint64(29)
-    return values
+        width += step
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -47,21 +55,25 @@ def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:count], forward[width - 1:width - 1 + count])
 
 
-def cut_stretches(text: bytes, width: int) -> list[np.ndarray]:
+def cut_stretches(text: bytes, width: int, gram: int = GRAM) -> list[np.ndarray]:
     """Runs of places whose strings of ``width`` bytes have the same least hash.
 
     Returns first place, number of places, least hash, a hash of all bytes under the run, and
     how often the least hash occurs there. Only if that is twice can the run repeat itself.
+    No run has more than GROUP_BYTES places, and if ``gram`` is ``width``, each has one.
     """
     if len(text) < width:
         return [np.empty(0, np.int64)] * 5
-    grams = gram_hashes(np.frombuffer(text, np.uint8))
-    least = least_ahead(grams, width - GRAM + 1)
+    grams = gram_hashes(np.frombuffer(text, np.uint8), gram)
+    least = least_ahead(grams, width - gram + 1)
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    longest = GROUP_BYTES if gram < width else 1
+    if np.diff(np.r_[starts, len(least)]).max() > longest:
+        starts = np.union1d(starts, np.arange(0, len(least), longest))
     counts = np.diff(np.r_[starts, len(least)])
     runs = list(zip(starts.tolist(), counts.tolist()))
     bodies = np.array([xxhash.xxh3_64_intdigest(text[a:a + n + width - 1]) for a, n in runs], np.uint64)
-    times = np.array([np.count_nonzero(grams[a:a + n + width - GRAM] == least[a]) for a, n in runs])
+    times = np.array([np.count_nonzero(grams[a:a + n + width - gram] == least[a]) for a, n in runs])
     return [starts, counts, least[starts].view(np.int64), bodies.view(np.int64), times]
 
 
@@ -79,6 +91,19 @@ def list_stretches(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, print long, start long, places long, key long, body long, times long")
 
 
+def find_shared(strings: DataFrame, width: int) -> DataFrame:
+    """Strings (``key``, ``body``, ``copies``, ``times``, ``places``) that may hold a repeat.
+
+    Adds ``whole``, if it is known that all of the string is repeated, and ``load``, the bytes
+    of all different strings of the key.
+    """
+    shared = strings.groupBy("key").agg(
+        F.sum("copies").alias("total"), F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most"),
+        F.sum(F.col("places") + width).alias("load"),
+    ).where("total > 1 OR most > 1")
+    return strings.join(shared.select("key", "kinds", "load"), "key").withColumn("whole", F.expr("kinds = 1 AND copies > 1")).drop("kinds")
+
+
 def merge_groups(strings: DataFrame, groups: int, width: int) -> DataFrame:
     """Repeated runs (``low``, ``high``) in stretches (``key``, ``body``, ``copies``, ``bytes``)."""
     def merge(group: pa.Table) -> pa.Table:
@@ -91,6 +116,57 @@ def merge_groups(strings: DataFrame, groups: int, width: int) -> DataFrame:
     return strings.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInArrow(merge, "key long, body long, low long, high long")
 
 
+def cut_again(strings: DataFrame, width: int, gram: int) -> DataFrame:
+    """Stretches of ``strings`` by the least hash of ``gram`` bytes.
+
+    ``whose`` and ``start`` tell where a stretch lies. It has its ``bytes`` unless it is a
+    single string of ``width`` bytes, which its two hashes identify.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 100):
+                part = batch.slice(low, 100)
+                texts = part["bytes"].to_pylist()
+                cuts = [cut_stretches(t, width, gram) for t in texts]
+                which = pa.array(np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts]))
+                starts, places, keys, bodies, times = [np.concatenate([c[i] for c in cuts]) for i in range(5)]
+                data = [None] * len(starts) if gram == width else [
+                    t[a:a + n + width - 1] for t, c in zip(texts, cuts) for a, n in zip(c[0].tolist(), c[1].tolist())
+                ]
+                whose = pa.StructArray.from_arrays([part["key"].take(which), part["body"].take(which)], ["key", "body"])
+                columns = [whose, part["copies"].take(which), *map(pa.array, (starts, places, keys, bodies, times)), pa.array(data, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["whose", "copies", "start", "places", "key", "body", "times", "bytes"])
+
+    return strings.select("key", "body", "copies", "bytes").mapInArrow(
+        run, "whose struct<key:long,body:long>, copies long, start long, places long, key long, body long, times long, bytes binary"
+    )
+
+
+def search_strings(strings: DataFrame, width: int, gram: int = GRAM) -> DataFrame:
+    """Repeated runs (``key``, ``body``, ``low``, ``high``) in strings (with ``copies``, ``load``, ``bytes``).
+
+    Strings are merged with those of their key, but where these have more than GROUP_BYTES
+    together, they are filed again under hashes of more bytes.
+    """
+    strings = written(strings.select("key", "body", "copies", "load", "bytes"), "searched-strings")
+    small, large = strings.where(F.col("load") <= GROUP_BYTES), strings.where(F.col("load") > GROUP_BYTES)
+    size = small.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    runs = merge_groups(small, size // GROUP_BYTES + 1, width)
+    if large.isEmpty():
+        return runs
+    gram = gram * WIDER if gram * WIDER < width else width
+    parts = written(cut_again(large, width, gram), "parts")
+    counted = parts.groupBy("key", "body", "places", "bytes").agg(F.sum("copies").alias("copies"), F.max("times").alias("times"))
+    whole = [F.lit(0).cast("long").alias("low"), F.col("places").alias("high")]
+    if gram == width:
+        found = counted.where("copies > 1").select("key", "body", *whole)
+    else:
+        shared = written(find_shared(counted, width), "shared-parts")
+        found = shared.where("whole").select("key", "body", *whole).union(search_strings(shared.where("NOT whole"), width, gram))
+    found = parts.join(found, ["key", "body"]).select("whose.*", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
+    return runs.union(found)
+
+
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Cut every byte out of the texts that lies in a repeated string of ``width`` bytes.
 
@@ -104,21 +180,17 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     stretches = written(list_stretches(rows, width), "stretches")
     # Equal stretches are one string with a count, whatever the number of copies.
     place = F.struct("doc_id", "print", "start", "places")
-    strings = stretches.groupBy("key", "body").agg(F.count(F.lit(1)).alias("copies"), F.max("times").alias("times"), F.min(place).alias("place"))
-    strings = written(strings, "strings")
-    shared = strings.groupBy("key").agg(
-        F.sum("copies").alias("total"), F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most")
-    ).where("total > 1 OR most > 1")
-    strings = written(strings.join(shared.select("key", "kinds"), "key"), "shared-strings")
-    whole = (F.col("kinds") == 1) & (F.col("copies") > 1)
-    alone = strings.where(whole).select("key", "body", F.lit(0).cast("long").alias("low"), F.col("place.places").alias("high"))
+    strings = stretches.groupBy("key", "body").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("times").alias("times"), F.max("places").alias("places"), F.min(place).alias("place")
+    )
+    strings = written(find_shared(written(strings, "strings"), width), "shared-strings")
+    alone = strings.where("whole").select("key", "body", F.lit(0).cast("long").alias("low"), F.col("places").alias("high"))
 
-    wanted = strings.where(~whole).select("place.*", "key", "body", "copies")
-    size = wanted.agg(F.sum(F.col("places") + width)).first()[0] or 0
-    wanted = wanted.groupBy("doc_id", "print").agg(F.collect_list(F.struct("key", "body", "copies", "start", "places")).alias("w"))
+    wanted = strings.where("NOT whole").select("place.*", "key", "body", "copies", "load")
+    wanted = wanted.groupBy("doc_id", "print").agg(F.collect_list(F.struct("key", "body", "copies", "load", "start", "places")).alias("w"))
     wanted = join_texts(wanted, rows, "inner").select("data", F.explode("w").alias("w"))
     piece = F.substring("data", F.col("w.start").cast("int") + 1, F.col("w.places").cast("int") + width - 1)
-    merged = merge_groups(wanted.select("w.key", "w.body", "w.copies", piece.alias("bytes")), size // GROUP_BYTES + 1, width)
+    merged = search_strings(wanted.select("w.key", "w.body", "w.copies", "w.load", piece.alias("bytes")), width)
 
     runs = written(alone.union(merged), "repeated-runs")
     span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + width - 1).alias("end"))

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.accumulators import AccumulatorParam
 
 from sensorlog.llm import (
     bwt, components, decontamination, fm_index, quality, repeats, segmentation, sharding, simhash, surrogates, token_counts,
@@ -108,6 +109,48 @@ def test_repeats_equal_brute_force(spark, docs, texts):
     assert repeats.remove_repeats(empty_like(spark, docs)).count() == 0
 
 
+def test_surroundings_of_a_common_line_are_searched_in_bounded_groups(spark, monkeypatch):
+    # Made-up texts around a line and a passage that all of them hold, one of a single letter, and two real repeats.
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    line, passage, shared = noise(53), noise(190), noise(230)
+    texts = [noise(220) + line + noise(220) + passage + noise(220) for _ in range(300)]
+    texts[7], texts[8] = texts[7] + shared, shared + texts[8]
+    texts[9] = texts[9][:100] + texts[10][150:420] + texts[9][100:]
+    texts.append("z" * 3000)
+    sizes, merge = spark.sparkContext.accumulator([], Longest()), repeats.repeated_windows
+
+    def watched(strings, copies, width):
+        sizes.add([sum(map(len, strings))])
+        return merge(strings, copies, width)
+
+    monkeypatch.setattr(repeats, "repeated_windows", watched)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1 << 13)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert got == without_repeats(dict(enumerate(texts)))
+    assert 0 < max(sizes.value) < 8 * repeats.GROUP_BYTES
+
+
+class Longest(AccumulatorParam):
+    """Gathers the largest number of each task."""
+
+    def zero(self, value):
+        return []
+
+    def addInPlace(self, one, other):
+        return [max(one + other)] if one + other else []
+
+
+def without_repeats(texts, width=200):
+    times = Counter(t[i:i + width] for t in texts.values() for i in range(len(t) - width + 1))
+    kept = {}
+    for i, t in texts.items():
+        covered = {k + j for k in range(len(t) - width + 1) if times[t[k:k + width]] > 1 for j in range(width)}
+        kept[i] = "".join(c for k, c in enumerate(t) if k not in covered)
+    return kept
+
+
 def test_index_finds_all_occurrences():
     rng = np.random.default_rng(1)
     for size, symbols in [(1, 1), (60, 1), (500, 3)]:
