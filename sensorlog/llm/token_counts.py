@@ -100,10 +100,11 @@ class TokenStore:
 
 
 def total_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Token totals of all documents without exact copies.
+    """Token totals of all documents, and beside them those of the documents with different texts.
 
     The first batch counts every document in; the second counts out those whose text an
-    earlier document has. The rank file is looked for where TOKENIZER_DIR points unless given.
+    earlier document has, which gives ``distinct_documents`` and ``distinct_tokens``. The rank
+    file is looked for where TOKENIZER_DIR points unless given.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
     docs = read_table(spark, tables_dir, "documents")
@@ -112,4 +113,8 @@ def total_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None = N
     prints = docs.select("doc_id", F.sha2("text", 256).alias("print"))
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     store.commit("exact-copies", removed=prints.join(first, "print").where("doc_id <> first"))
-    return store.totals()
+    counted_in = F.col("batch") == "all-documents"
+    return store.read("totals").groupBy(*GROUP).agg(
+        *[F.sum(F.when(counted_in, F.col(c)).otherwise(0)).alias(c) for c in ("documents", "tokens")],
+        *[F.sum(c).alias(f"distinct_{c}") for c in ("documents", "tokens")],
+    ).where("documents > 0")

@@ -190,6 +190,16 @@ def test_token_totals_follow_changes(spark, docs, texts):
     assert sum(r.tokens for r in totals) == expected and sum(r.documents for r in totals) == len(texts) - 1
 
 
+def test_token_totals_hold_every_copy(spark, tmp_path):
+    # Made-up documents: two sources hold the same text.
+    rows = [(1, "same text", "en", "a"), (2, "same text", "en", "b"), (3, "same text", "en", "b"), (4, "another", "en", "b"), (5, None, None, "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS)
+    same, another = (len(token_counts.load_encoding(ranks).encode_ordinary(t)) for t in ("same text", "another"))
+    got = {(r.source, r.lang): (r.documents, r.tokens, r.distinct_documents, r.distinct_tokens) for r in token_counts.total_tokens(spark, str(tmp_path)).collect()}
+    assert got == {("a", "en"): (1, same, 1, same), ("b", "en"): (3, 2 * same + another, 1, another), ("b", None): (1, 0, 1, 0)}
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up personal data.
     docs = spark.createDataFrame([
