@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..sources.tables import read_table
 
@@ -340,17 +341,17 @@ def by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.slice(start)
 
 
-def sample_pieces(docs: DataFrame, model_file: str, count: int = 2) -> DataFrame:
+def sample_pieces(docs: DataFrame, model_file: str, count: int = 2, with_print: bool = False) -> DataFrame:
     """Different segmentations of every text: up to ``count`` rows for each document.
 
     Returns ``doc_id``, ``sample`` (from 1), ``pieces`` (ids that decode to the text),
     ``log_prob``, ``score`` (perturbed log probability) and ``log_inclusion`` (of the
     probability to be among the samples). The random numbers depend on ``doc_id`` alone, so a
     repeated task draws the same. A NULL or empty text has one segmentation, without pieces.
-    ``model_file`` must be on every executor.
+    ``model_file`` must be on every executor. ``with_print`` adds ``print``, the hash of the text.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "sample", "pieces", "log_prob", "score", "log_inclusion"]
+    names = ["doc_id", "sample", "pieces", "log_prob", "score", "log_inclusion", *["print"] * with_print]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model_file)
@@ -364,22 +365,72 @@ def sample_pieces(docs: DataFrame, model_file: str, count: int = 2) -> DataFrame
                     pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                     numbers = [pa.array(v[texts]) for v in (drawn.log, drawn.score, inclusion)]
                     samples = pa.array(np.full(len(texts), n, np.int32))
-                    yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(texts)), samples, pieces, *numbers], names)
+                    prints = [part["print"].take(pa.array(texts))] if with_print else []
+                    yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(texts)), samples, pieces, *numbers, *prints], names)
 
-    seeded = docs.select("doc_id", "text", F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 63) - 1)).alias("seed"))
-    return seeded.mapInArrow(run, f"doc_id {kind}, sample int, pieces array<int>, log_prob double, score double, log_inclusion double")
+    seeded = docs.select("doc_id", "text", F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 63) - 1)).alias("seed"), *[text_print("text")] * with_print)
+    return seeded.mapInArrow(
+        run, f"doc_id {kind}, sample int, pieces array<int>, log_prob double, score double, log_inclusion double" + ", print long" * with_print
+    )
 
 
-def decode_pieces(model_file: str, pieces: list[int]) -> str:
-    """The text that a segmentation stands for."""
-    return sentencepiece.SentencePieceProcessor(model_file=model_file).decode(pieces)
+def text_print(column: str) -> Column:
+    """Hash of a text; NULL is an empty one."""
+    return F.xxhash64(F.coalesce(F.col(column), F.lit(""))).alias("print")
+
+
+@functools.lru_cache(maxsize=1)
+def load_spellings(model_file: str) -> pa.Array:
+    """The bytes that each piece stands for, by its id."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+    def spelling(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[3:-1], 16)])
+        if model.is_control(i):
+            return b""
+        return model.decode([i]).encode() if model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array(map(spelling, range(model.get_piece_size())), pa.large_binary())
+
+
+def decode_lists(spellings: pa.Array, pieces: pa.ListArray) -> pa.Array:
+    """The text of each list of piece ids, without the space that starts every segmentation."""
+    spelled = spellings.take(pieces.values)
+    _, offsets, data = spelled.buffers()
+    ends = np.frombuffer(offsets, np.int64)[spelled.offset:] if len(spelled) else np.zeros(1, np.int64)
+    ends = ends[pieces.offsets.to_numpy()]
+    data = np.frombuffer(data or b"", np.uint8)
+    starts = np.flatnonzero(np.diff(ends))
+    leads = starts[data[ends[starts]] == ord(" ")]
+    data = np.delete(data, ends[leads])
+    dropped = np.zeros(len(ends), np.int64)
+    dropped[leads + 1] = 1
+    ends = ends - np.cumsum(dropped)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data.tobytes())])
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # ids that were not made from a text can spell broken characters
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
+def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
+    """Add ``decoded``, the text that the piece ids in ``pieces`` stand for. NULL has an empty one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spellings = load_spellings(model_file)
+        for batch in batches:
+            texts = decode_lists(spellings, batch["pieces"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
 
 
 def segment_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Sampled segmentations of all documents, with a hash in place of the piece ids.
+    """Sampled segmentations of all documents, and whether each decodes to its text (``round_trip``).
 
     The model is looked for in the folder that TOKENIZER_DIR names unless it is given.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    samples = sample_pieces(read_table(spark, tables_dir, "documents"), model_file)
-    return samples.withColumn("n_pieces", F.size("pieces")).withColumn("pieces", F.xxhash64("pieces")).withColumnRenamed("pieces", "pieces_hash")
+    samples = decode_pieces(sample_pieces(read_table(spark, tables_dir, "documents"), model_file, with_print=True), model_file)
+    same = text_print("decoded") == F.col("print")
+    return samples.select("*", F.size("pieces").alias("n_pieces"), same.alias("round_trip")).drop("print", "decoded")

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.accumulators import AccumulatorParam
 
@@ -280,14 +281,28 @@ def test_archives_round_trip_with_record_starts_in_payloads(spark):
 
 def test_segmentations_are_distinct_and_decode(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL)
+    decode = sentencepiece.SentencePieceProcessor(model_file=model).decode
     seen = {}
-    for r in segmentation.sample_pieces(docs, model, count=3).collect():
-        assert segmentation.decode_pieces(model, list(r.pieces)) == texts[r.doc_id]
+    for r in segmentation.decode_pieces(segmentation.sample_pieces(docs, model, count=3), model).collect():
+        assert decode(list(r.pieces)) == r.decoded == texts[r.doc_id]
         assert tuple(r.pieces) not in seen.setdefault(r.doc_id, set()) and r.log_inclusion <= 0
         seen[r.doc_id].add(tuple(r.pieces))
     assert set(seen) == set(texts)
 
 
+def test_segmented_documents_hold_pieces_that_decode(spark, tmp_path):
+    # Made-up texts with spaces at the ends and characters that have no piece.
+    texts = {1: " a river  bank ", 2: "\u2603 snow\n\U0001F9FF", 3: None, 4: "", 5: "\u2581 x"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL)
+    decode = sentencepiece.SentencePieceProcessor(model_file=model).decode
+    rows = segmentation.segment_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    for r in rows:
+        assert r.n_pieces == len(r.pieces) and r.round_trip == (decode(list(r.pieces)) == (texts[r.doc_id] or "")), r
+        assert r.round_trip or r.doc_id == 5  # the sign for a space decodes to a space
+
+
 def test_samples_follow_the_probabilities_without_replacement():
     vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
     lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"] * 4000), Counter(), Counter(), {}
