@@ -2,7 +2,8 @@
 
 Documents of one language and source resemble each other. For each such group a minimum
 covariance determinant estimate describes the bulk of it, and documents far from that bulk
-by Mahalanobis distance are rejected.
+by Mahalanobis distance are rejected. Groups that are too small for an estimate are held
+against their language, and small languages against all documents.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ MAX_REPEAT_PERCENT = 30
 STATISTICS = ["word_length", "symbols", "dup_lines", "repeats"]
 QUANTUM = 100  # statistics are logarithms in whole hundredths, so that sums are exact
 SPREAD = 30  # least standard deviation of a statistic, in hundredths
+ANY = "*"  # in place of a language or source: all of them
 
 
 def repeated_words(words: Column) -> Column:
@@ -163,15 +165,30 @@ def robust_fits(rows: DataFrame, names: list[str], share: float = 0.75, steps: i
     return fits
 
 
+def wider_groups() -> Column:
+    """The group of a row (``lang``, ``source``), its language and all documents, by ``level``."""
+    levels = [("lang", "source"), ("lang", None), (None, None)]
+    part = lambda c, name: (F.col(c) if c else F.lit(ANY)).alias(name)
+    return F.explode(F.array(*[F.struct(F.lit(i).alias("level"), part(a, "lang"), part(b, "source")) for i, (a, b) in enumerate(levels)]))
+
+
+def choose_fits(groups: DataFrame, fits: DataFrame, min_peers: int) -> DataFrame:
+    """For each group the fit (``_fit``) of the narrowest level that has ``min_peers`` documents."""
+    wider = groups.select(F.struct("lang", "source").alias("_group"), wider_groups().alias("w"))
+    fits = fits.select("lang", "source", "peers", F.struct(*fits.columns[2:]).alias("fit"))
+    found = wider.join(fits, (wider["w.lang"] == fits["lang"]) & (wider["w.source"] == fits["source"]))
+    return found.where((F.col("peers") >= min_peers) | (F.col("w.level") == 2)).groupBy("_group").agg(F.min_by("fit", "w.level").alias("_fit"))
+
+
 def judge_quality(docs: DataFrame, certainty: float = 0.9999, min_peers: int = 25) -> DataFrame:
     """Add the struct column ``quality`` to documents (``text``, ``lang``, ``source`` and any others).
 
     It holds the counts of text_counts, ``base_failed``, ``distance`` (squared, from the
-    bulk of the document's language and source) and ``kept``. Documents that fail the base
+    bulk of the document's peers) and ``kept``. Documents that fail the base
     rules take no part in the estimates. A document is rejected as an outlier if one that
-    follows the bulk's distribution would lie nearer with probability ``certainty``; groups
-    of fewer than ``min_peers`` documents reject none. NULL languages and sources form
-    groups of their own. An input column named ``quality`` is replaced.
+    follows the bulk's distribution would lie nearer with probability ``certainty``. Its peers
+    are those of its language and source, or if these are fewer than ``min_peers``, those of
+    its language, or else all documents. NULL languages and sources form groups of their own. An input column named ``quality`` is replaced.
     """
     group = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
     counted = written(docs.withColumn("quality", text_counts(F.col("text"))), "text-counts")
@@ -180,11 +197,12 @@ def judge_quality(docs: DataFrame, certainty: float = 0.9999, min_peers: int = 2
         group("lang").alias("lang"), group("source").alias("source"),
         *[c.alias(n) for n, c in transformed(counts).items()],
     )
-    fits = robust_fits(written(good, "statistics"), STATISTICS)
-    fits = fits.select(F.struct("lang", "source").alias("_group"), F.struct(*fits.columns[2:]).alias("_fit"))
+    good = good.select(wider_groups().alias("w"), *STATISTICS).select("w.lang", "w.source", *STATISTICS)
+    groups = counted.select(group("lang").alias("lang"), group("source").alias("source")).distinct()
+    fits = choose_fits(groups, robust_fits(written(good, "statistics"), STATISTICS), min_peers)
     judged = counted.withColumn("_group", F.struct(group("lang").alias("lang"), group("source").alias("source")))
     distance = squared_distance(list(transformed(counts).values()), "_fit.")
-    outlier = (F.col("_fit.peers") >= min_peers) & (distance > chi_square_quantile(certainty, len(STATISTICS)))
+    outlier = distance > chi_square_quantile(certainty, len(STATISTICS))
     kept = ~base_failed(counts) & ~F.coalesce(outlier, F.lit(False))
     return judged.join(fits, "_group", "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "quality"],

@@ -264,6 +264,17 @@ def test_outliers_are_rejected_and_peers_kept(spark):
     assert [r.doc_id for r in got.where("NOT quality.kept").collect()] == [99]
 
 
+def test_outliers_of_small_sources_are_rejected(spark):
+    # Made-up documents: a common source, and rare sources and languages with one document each.
+    rng = random.Random(6)
+    plain = lambda: " ".join(rng.choices(["rain", "wind", "cloud", "storm"], k=60))
+    junk = lambda: "### %%% ".join(rng.choices(["rain", "wind", "cloud"], k=60))
+    rows = [(i, plain() + str(i), "en", "s") for i in range(60)]
+    rows += [(100, plain(), "en", "rare"), (101, junk(), "en", "rarer"), (102, plain(), "fr", "s"), (103, junk(), None, None)]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("NOT quality.kept").collect()} == {101, 103}
+
+
 def test_archives_round_trip_with_record_starts_in_payloads(spark):
     # Payloads that hold whole made-up records.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
