@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from sensorlog.operators import parse
 from sensorlog.plans import dashboard, reports, streams
 from sensorlog.sources.tables import read_table
@@ -111,6 +113,18 @@ def test_forecast_beats_yesterday_on_held_out_day(spark, data_root):
     assert err < 15.0
 
 
+def test_forecast_learns_hours_from_all_history(spark):
+    # Made-up readings: hour 5 was last read 40 days before the end, and older days were colder.
+    from sensorlog.operators import models
+
+    rows = [("a", f"2024-03-{d:02} {h:02}:00:00", 60.0) for d in range(1, 31) for h in range(24) if h != 5]
+    rows += [("a", f"2024-02-{d:02} {h:02}:00:00", 40.0) for d in range(1, 20) for h in range(24)]
+    readings = spark.createDataFrame(rows, "station string, dt string, temps_avg_f double").withColumn("dt", F.col("dt").cast("timestamp_ntz"))
+    got = {r.forecast_hour.hour: r for r in models.forecast_temperature(readings).collect()}
+    assert len(got) == 24 and abs(got[5].profile_f - 40) < 1e-9 and got[5].temperature_f is not None
+    assert 59 < got[6].profile_f < 60 and got[6].training_readings == len(rows)
+
+
 def stats_free_forecast(train):
     from sensorlog.operators import models
 
