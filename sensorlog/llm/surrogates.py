@@ -19,11 +19,19 @@ FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 
 TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-NAME = r"\p{Lu}[\p{L}'-]*\p{L}"
+NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))*\p{L}"
+DATE = r"\d\d[./-]\d\d[./-]\d{2,4}(?![./-]?\d)"
+PHONES = [
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
+    # National forms: an area code in brackets, ten digits in three groups, or a leading 0.
+    r"\((?:\d{2,3}|0\d{1,4})\)[ .-]?\d(?:[ .-]?\d){5,8}",
+    r"\d{3}[ .-]\d{3}[ .-]\d{4}",
+    rf"(?!{DATE})0\d{{1,4}}[ ./-]\d(?:[ .-]?\d){{5,8}}",
+]
 FORMS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": rf"(?<![\w.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\w)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
+    "phone": rf"(?<![\w+])(?<!\d[.-])(?:{'|'.join(PHONES)})(?![.-]?\d|\w)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})(?<=(?i:token|secret|password|api.?key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_-]{16,}",
     "person": rf"(?<!\p{{L}})(?:{TITLES})\.? {NAME}(?: (?!(?:{TITLES})\b){NAME}){{0,2}}",
@@ -50,7 +58,8 @@ def split_entities(text: Column) -> Column:
     """Cut a text into segments (``kind``, ``text``) that give it back when joined.
 
     The kind is NULL for plain text. Names are single words, ``given_m``, ``given_f`` or
-    ``family``, so a person is the same with and without the given name.
+    ``family``, so a person is the same with and without the given name. A name that
+    stands after a title is found in the rest of the text as well.
     """
     def segment(kind: Column | str | None, value: Column) -> Column:
         kind = F.lit(kind) if not isinstance(kind, Column) else kind
@@ -71,10 +80,28 @@ def split_entities(text: Column) -> Column:
         found = found.when(is_kind("address"), whole("address")).when(is_kind("phone"), whole("phone"))
         return found.when(is_kind("card"), whole(card)).otherwise(whole("secret"))
 
+    def with_mentions(segments: Column, names: Column) -> Column:
+        words = F.transform(names, lambda n: n["text"])
+        # In falling order, a name comes before those that it starts with.
+        words = F.sort_array(F.array_distinct(F.concat(words, F.transform(words, F.upper))), asc=False)
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])("), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+        def mention(word: Column) -> Column:
+            return segment(F.filter(names, lambda n: F.lower(n["text"]) == F.lower(word))[0]["kind"], word)
+
+        def cut(s: Column) -> Column:
+            rest = F.transform(F.split(s["text"], pattern), lambda p: segment(None, p))
+            found = F.transform(F.regexp_extract_all(s["text"], pattern, 1), mention)
+            both = F.zip_with(rest, found, lambda p, m: F.when(m.isNull(), F.array(p)).otherwise(F.array(p, m)))
+            return F.when(s["kind"].isNull(), F.flatten(both)).otherwise(F.array(s))
+
+        return F.when(F.size(names) == 0, segments).otherwise(F.flatten(F.transform(segments, cut)))
+
     plain = F.transform(F.split(text, ANY), lambda p: F.array(segment(None, p)))
     entities = F.transform(F.regexp_extract_all(text, F.lit(f"({ANY})"), 1), parts)
     both = F.zip_with(plain, entities, lambda p, e: F.concat(p, F.coalesce(e, F.array().cast("array<struct<kind:string,text:string>>"))))
-    return F.flatten(both)
+    is_name = lambda s: F.coalesce(s["kind"].isin("given_m", "given_f", "family"), F.lit(False))
+    return let(F.flatten(both), lambda found: let(F.filter(found, is_name), lambda names: with_mentions(found, names)))
 
 
 def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
@@ -100,8 +127,8 @@ def drawn_surrogate(kind: Column, entity: Column, seed: Column, attempt: Column)
     email = F.concat(characters(F.substring_index(entity, "@", 1)), more, domain)
     octet = lambda i: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256)).cast("string")
     address = F.concat_ws(".", *[octet(i) for i in range(4)])
-    # The country code and the card's issuer digit stay.
-    code = F.regexp_extract(entity, r"^\+\d{1,3}?(?=[ .(-]|\d{7,})", 0)
+    # The country code or leading 0 and the card's issuer digit stay.
+    code = F.regexp_extract(entity, r"^\+\d{1,3}?(?=[ .(-]|\d{7,})|^\(?0", 0)
     phone = F.concat(code, characters(F.substr(entity, F.char_length(code) + 1)))
     body = characters(F.substr(entity, F.lit(1), F.char_length(entity) - 1), 1)
     check = F.pmod(-luhn_sum(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0"))), F.lit(10))
@@ -151,7 +178,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Documents with the personal data in ``text`` replaced; all columns stay as they are.
 
     Mail and IP addresses, phone and valid card numbers, secrets and names after a title
-    are replaced. Nothing else in a text changes. NULL and empty texts stay.
+    are replaced, and these names wherever else the text has them. Nothing else in a text changes. NULL and empty texts stay.
     """
     segments = split_entities(F.col("text"))
     entity = F.struct(F.col("s.kind").alias("kind"), same_entity(F.col("s.kind"), F.col("s.text")).alias("entity"))

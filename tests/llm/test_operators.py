@@ -217,6 +217,21 @@ def test_surrogates_keep_form_and_identity(spark):
     assert all((c in got[2]) != (c in valid) for c in ("4417744280351547", "4845168114407329"))
 
 
+def test_later_mentions_and_national_phones_are_replaced(spark):
+    # Made-up personal data.
+    plain = "On 01.02.2024, 2024-01-02 and (2019) 123-145 the Smithy sold 3.14 of 120 000 at 10.25.2023."
+    docs = spark.createDataFrame([
+        (1, "Mr John Smith called. Smith's car, said John, is SMITH-built by Smithers."),
+        (2, "Call (212) 555-0100, 212-555-0101 or 030 1234567."), (3, plain), (4, "Smith alone"),
+    ], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").collect()}
+    given, family, again, john, upper = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+)'s car, said (\w+), is (\w+)-built by Smithers\.", got[1]).groups()
+    assert family == again != "Smith" and upper == family.upper() and given == john != "John"
+    phones = re.fullmatch(r"Call (\(\d{3}\) \d{3}-\d{4}), (\d{3}-\d{3}-\d{4}) or (0\d\d \d{7})\.", got[2]).groups()
+    assert not {"(212) 555-0100", "212-555-0101", "030 1234567"} & set(phones)
+    assert (got[3], got[4]) == (plain, "Smith alone")
+
+
 def test_surrogates_are_distinct(spark):
     # Made-up two-letter mail names, of which many draw the same surrogate at first.
     names = [f"{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
