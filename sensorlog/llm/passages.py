@@ -24,7 +24,7 @@ from .repeats import gram_hashes, join_texts, least_ahead
 from .staging import written
 
 WIDTH = 20  # words of a window
-GRAM = 10  # words that are hashed together
+GRAM = 8  # words that are hashed together
 SHARD_WORDS = 1 << 18  # words in the index of a shard
 PLACES = ["start", "places", "key", "body", "times"]
 
@@ -101,6 +101,9 @@ def part_copies(stretches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     """
     place = F.struct("doc_id", "print", "start")
     words = [F.any_value("words").alias("words")] if "words" in stretches.columns else []
+    # Most keys occur once. To drop them first keeps all later steps small.
+    keys = stretches.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("times").alias("any")).where("n > 1 OR any > 0")
+    stretches = written(stretches.join(keys.select("key"), "key"), "stretches-of-shared-keys")
     firsts = written(stretches.groupBy("key", "body").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.max("places").alias("n"), F.max("times").alias("again"), *words
     ), "first-stretches")
