@@ -19,7 +19,8 @@ from ..sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
-LATTICE_CHARACTERS = 1_000_000  # text that shares a lattice
+LATTICE_CHARACTERS = 200_000  # text that shares a lattice
+KNOWN_CHARACTERS = 500_000  # different stretches of text whose edges are kept for the next lattice
 STEP = np.uint64(0x9E3779B97F4A7C15)  # between the states of a random sequence
 
 
@@ -51,6 +52,7 @@ class Vocabulary:
                     self.weight.append(0.0)
             self.piece[node], self.weight[node] = i, 1.0 / (rank + 1)
         self.piece, self.weight = np.array(self.piece), np.array(self.weight)
+        self.known = Stretches()
         bits = (4 * len(steps)).bit_length()
         self.shift = np.uint64(64 - bits)
         self.keys, self.next = np.full((1 << bits) + len(steps), -1), np.zeros((1 << bits) + len(steps), np.int64)
@@ -97,74 +99,129 @@ def encoded(code: int) -> bytes:
     return chr(code).encode("utf-8", "surrogatepass")
 
 
+class Stretches:
+    """All ways to cut some stretches of text into pieces, with their probabilities.
+
+    ``places`` has the first node of each stretch. Edges are arrays: ``first`` is the first edge
+    of each node, and ``reach`` the probability of its edges up to this one, so a random number
+    picks the first edge that reaches it.
+    """
+
+    def __init__(self):
+        self.places: dict[str, int] = {}
+        self.first = np.zeros(1, np.int64)
+        self.reach, self.chance, self.piece, self.target, self.start = [np.empty(0, t) for t in (float, float, np.int32, np.int64, np.int64)]
+
+    def add(self, vocabulary: Vocabulary, stretches: list[str]) -> None:
+        nodes, edges = len(self.first) - 1, len(self.start)
+        at = nodes
+        for stretch in stretches:
+            self.places[stretch] = at
+            at += len(stretch) + 1
+        first, reach, chance, piece, target, start = build_edges(
+            vocabulary, "\0".join([*stretches, ""]), np.array(list(map(len, stretches)), np.int64)
+        )
+        self.first = np.concatenate([self.first[:-1], first + edges])
+        self.reach, self.chance = np.concatenate([self.reach, reach]), np.concatenate([self.chance, chance])
+        self.piece = np.concatenate([self.piece, piece])
+        self.target = np.concatenate([self.target, np.where(target >= 0, target + nodes, -1)])
+        self.start = np.concatenate([self.start, start + nodes])
+
+
 class Lattice:
-    """All ways to cut some texts into pieces, with their probabilities.
+    """All ways to cut some texts into pieces.
 
     The probability of a segmentation is proportional to the product of its pieces' weights.
     Texts are rows of independent stretches, and equal stretches share their nodes: stretch i
     belongs to text ``owner[i]``, whose stretches start at ``begin``, and starts at node
-    ``starts[i]``. Edges are arrays: ``first`` is the first edge of each node, and ``reach`` the node plus the probability
-    of its edges up to this one, so a random number u picks the first edge that reaches node + u.
+    ``starts[i]``. The vocabulary keeps the edges of stretches, as most texts use the same words.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str]):
         rows = [vocabulary.stretches(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        places: dict[str, int] = dict.fromkeys(s for row in rows for s in row)
-        size = 0
-        for stretch in places:
-            places[stretch] = size
-            size += len(stretch) + 1
+        if len(vocabulary.known.first) > KNOWN_CHARACTERS:
+            vocabulary.known = Stretches()
+        known = vocabulary.known
+        new = set(itertools.chain.from_iterable(rows)).difference(known.places)
+        if new:
+            known.add(vocabulary, sorted(new))
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         self.begin = np.cumsum(lengths) - lengths
         self.owner = np.repeat(np.arange(len(rows)), lengths)
-        self.starts = np.fromiter(map(places.__getitem__, itertools.chain.from_iterable(rows)), np.int64, int(lengths.sum()))
-        self.build(vocabulary, "\0".join([*places, ""]), np.array(list(map(len, places)), np.int64))
-
-    def build(self, vocabulary: Vocabulary, joined: str, lengths: np.ndarray) -> None:
-        """Edges between the characters of ``joined``, in which a 0 ends every stretch."""
-        text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        size = len(text)
-        after = np.repeat(np.cumsum(lengths + 1), lengths + 1) - np.arange(size) - 1  # characters to the end
-        found = []
-        at, node = np.flatnonzero(after), np.zeros(np.count_nonzero(after), np.int64)
-        while len(at):
-            node = vocabulary.descend(node, text[at + len(found)])
-            at, node = at[node > 0], node[node > 0]
-            found.append((at, node))
-            on = after[at] > len(found)
-            at, node = at[on], node[on]
-        longest = max(len(found), 1)
-        chance, pieces = np.zeros((size, longest)), np.full((size, longest), -1, np.int32)
-        for length, (at, node) in enumerate(found):
-            chance[at, length], pieces[at, length] = vocabulary.weight[node], vocabulary.piece[node]
-        for i in np.flatnonzero((after > 0) & (pieces[:, 0] < 0)):
-            code = encoded(int(text[i]))
-            pieces[i, 0] = vocabulary.byte_ids[code[0]] if len(code) == 1 else vocabulary.size + text[i]
-            chance[i, 0] = vocabulary.byte_weight ** len(code)
-        # Sum over all segmentations from a place to its stretch's end, up to a factor.
-        ahead = np.zeros(size + longest)
-        ahead[:size][after == 0] = 1.0
-        order = np.argsort(after, kind="stable")
-        bounds = np.searchsorted(after[order], np.arange(1, int(after.max(initial=0)) + 2))
-        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            here = order[low:high]
-            ways = chance[here] * ahead[here[:, None] + np.arange(1, longest + 1)]
-            total = ways.sum(1)
-            chance[here] = ways / total[:, None]
-            ahead[here] = total
-            for i in here[total < 1e-100].tolist():
-                ahead[i:i + min(longest, int(after[i]) + 1)] /= ahead[i]
-        edge = chance > 0
-        last = longest - 1 - edge[:, ::-1].argmax(1)
-        reach = np.cumsum(chance, 1)
-        reach[np.arange(size), last] = 2.0  # out of reach of rounding
-        start, length = np.nonzero(edge)
-        self.reach, self.chance = start + reach[edge], chance[edge]
-        self.piece = pieces[edge]
-        target = start + length + 1
-        self.target = np.where(after[target] > 0, target, -1)
-        self.first = np.searchsorted(start, np.arange(size + 1))  # first edge of each node
-        self.start = start
+        self.starts = np.fromiter(map(known.places.__getitem__, itertools.chain.from_iterable(rows)), np.int64, int(lengths.sum()))
+        self.first, self.reach, self.chance = known.first, known.reach, known.chance
+        self.piece, self.target, self.start = known.piece, known.target, known.start
+
+
+def build_edges(vocabulary: Vocabulary, joined: str, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Edges between the characters of ``joined``, in which a 0 ends every stretch.
+
+    Returns the first edge of each character, and for each edge ``reach``, ``chance``, piece,
+    target (-1 is the end) and start.
+    """
+    text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    size = len(text)
+    after = np.repeat(np.cumsum(lengths + 1), lengths + 1) - np.arange(size) - 1  # characters to the end
+    found, length = [], 0
+    at = np.flatnonzero(after)
+    node = np.zeros(len(at), np.int64)
+    while len(at):
+        node = vocabulary.descend(node, text[at + length])
+        length += 1
+        at, node = at[node > 0], node[node > 0]
+        piece = vocabulary.piece[node]
+        whole = piece >= 0
+        found.append((at[whole], piece[whole], vocabulary.weight[node[whole]]))
+        on = after[at] > length
+        at, node = at[on], node[on]
+    single = np.zeros(size, bool)
+    single[found[0][0] if found else []] = True
+    spelled = np.flatnonzero((after > 0) & ~single)  # characters without a piece, by their bytes
+    codes = [encoded(c) for c in text[spelled].tolist()]
+    pieces = [vocabulary.byte_ids[c[0]] if len(c) == 1 else vocabulary.size + ord(c.decode("utf-8", "surrogatepass")) for c in codes]
+    weights = [vocabulary.byte_weight ** len(c) for c in codes]
+    groups = [(1, (spelled, np.array(pieces, np.int64), np.array(weights))), *enumerate(found, 1)]
+
+    # Edges of a character stand together, shorter pieces first.
+    counts = np.zeros(size, np.int64)
+    for _, (at, _, _) in groups:
+        counts[at] += 1
+    first = np.concatenate([[0], np.cumsum(counts)])
+    free = first[:-1].copy()
+    piece, chance, target = np.empty(first[-1], np.int32), np.empty(first[-1]), np.empty(first[-1], np.int64)
+    for length, (at, ids, weights) in groups:
+        edge = free[at]
+        piece[edge], chance[edge], target[edge] = ids, weights, at + length
+        free[at] += 1
+    start = np.repeat(np.arange(size), counts)
+
+    # Sum over all segmentations from a character to its stretch's end, up to a factor.
+    longest = max(len(found), 1)
+    ahead = np.zeros(size + longest)
+    ahead[:size][after == 0] = 1.0
+    left = after[start]
+    order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+    bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=-1))
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        edges = order[low:high]
+        here = start[edges]
+        begins = np.flatnonzero(np.diff(here, prepend=-1))
+        ways = chance[edges] * ahead[target[edges]]
+        total = np.add.reduceat(ways, begins)
+        chance[edges] = ways / np.repeat(total, np.diff(begins, append=len(edges)))
+        here = here[begins]
+        ahead[here] = total
+        for i in here[total < 1e-100].tolist():
+            ahead[i:i + min(longest, int(after[i]) + 1)] /= ahead[i]
+
+    reach, sums = np.empty(len(chance)), np.zeros(size)
+    at = np.flatnonzero(counts)
+    for rank in range(int(counts.max(initial=0))):
+        at = at[counts[at] > rank]
+        sums[at] += chance[first[at] + rank]
+        reach[first[at] + rank] = sums[at]
+    reach[first[1:][counts > 0] - 1] = 2.0  # out of reach of rounding
+    return first, reach, chance, piece, np.where(after[target] > 0, target, -1), start
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -189,7 +246,7 @@ def walk(lattice: Lattice, nodes: np.ndarray, stretch: np.ndarray, state: np.nda
     edges, stretches = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     while len(nodes):
         state = state + STEP
-        edge, drawn = lattice.first[nodes], nodes + uniform(state)
+        edge, drawn = lattice.first[nodes], uniform(state)
         short = np.flatnonzero(lattice.reach[edge] <= drawn)
         while len(short):
             edge[short] += 1
