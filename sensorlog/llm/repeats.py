@@ -25,7 +25,7 @@ from .staging import written
 
 WIDTH = 200
 GRAM = 32  # bytes that are hashed together
-WIDER = 3  # times as many are when a group is filed again
+NARROWER = 4  # part of the places for these bytes in a string that is left when a group is filed again
 GROUP_BYTES = 1 << 16  # text that is merged in one group
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -146,7 +146,9 @@ def search_strings(strings: DataFrame, width: int, gram: int = GRAM) -> DataFram
     """Repeated runs (``key``, ``body``, ``low``, ``high``) in strings (with ``copies``, ``load``, ``bytes``).
 
     Strings are merged with those of their key, but where these have more than GROUP_BYTES
-    together, they are filed again under hashes of more bytes.
+    together, they are filed again under hashes of more bytes. Each time a hash has a quarter
+    of the places in a string that it had before, so few pieces are made at once, and those
+    that reach into unlike surroundings drop out before they are cut further.
     """
     strings = written(strings.select("key", "body", "copies", "load", "bytes"), "searched-strings")
     small, large = strings.where(F.col("load") <= GROUP_BYTES), strings.where(F.col("load") > GROUP_BYTES)
@@ -154,7 +156,7 @@ def search_strings(strings: DataFrame, width: int, gram: int = GRAM) -> DataFram
     runs = merge_groups(small, size // GROUP_BYTES + 1, width)
     if large.isEmpty():
         return runs
-    gram = gram * WIDER if gram * WIDER < width else width
+    gram = width - (width - gram) // NARROWER
     parts = written(cut_again(large, width, gram), "parts")
     counted = parts.groupBy("key", "body", "places", "bytes").agg(F.sum("copies").alias("copies"), F.max("times").alias("times"))
     whole = [F.lit(0).cast("long").alias("low"), F.col("places").alias("high")]
