@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # fraction (or a bare fraction), optional exponent. NaN, Infinity and hex are not numbers.
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+# A string, a bracket, comma or colon, white space, or a number or word.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|\s++|[^\s{}\[\],:"]++'
+
 
 def parse_object(line: Column) -> Column:
     """A VARIANT array whose only element is the JSON object in ``line``, else NULL.
@@ -46,6 +49,38 @@ def member_is_string(obj: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$[0].{path}", "variant")) == F.lit("STRING")
 
 
+def member_text(line: Column, path: str) -> Column:
+    """The JSON text of member ``path`` as ``line`` writes it, with its own order and number forms.
+
+    Reads the tokens of a well-formed object in order and keeps track of the depth; of
+    repeated members the last one counts.
+    """
+    keys = [f'"{k}"' for k in path.split(".")]
+    size = len(keys)
+    state = "depth int, inside int, last string, entering boolean, value string, found string"
+
+    def step(s: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        blank = token.rlike(r"^\s")
+        here = s["depth"] == s["inside"] + 1  # among the members that can be the next key of the path
+        named = (token == ":") & here & s["value"].isNull() & (s["last"] == F.element_at(F.array(*map(F.lit, keys)), s["inside"] + 1))
+        enters = s["entering"] & (token == "{")
+        ends = s["value"].isNotNull() & (s["depth"] == size) & (closes | (token == ","))
+        starts = named & (s["inside"] == size - 1)
+        leaves = closes & here & (s["inside"] > 0)
+        return F.struct(
+            (s["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
+            (s["inside"] + enters.cast("int") - leaves.cast("int")).alias("inside"),
+            F.when(blank, s["last"]).otherwise(token).alias("last"),
+            (F.coalesce(named, F.lit(False)) & ~starts | s["entering"] & blank).alias("entering"),
+            F.when(starts, F.lit("")).when(~ends, F.concat(s["value"], token)).alias("value"),
+            F.when(ends, F.trim(s["value"])).when(~named | s["value"].isNotNull(), s["found"]).alias("found"),
+        ).cast(f"struct<{state.replace(' ', ':').replace(',:', ',')}>")
+
+    start = F.from_json(F.lit('{"depth":0,"inside":0,"last":"","entering":false}'), state)
+    return F.aggregate(F.regexp_extract_all(line, F.lit(JSON_TOKEN), F.lit(0)), start, step)["found"]
+
+
 def decimal_double(text: Column) -> Column:
     """The double value of decimal-number text; NULL for anything else or out of range."""
     value = text.try_cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,14 @@ def member_texts(obj_col: str = "obj") -> list:
     (which test and cast the text several times) from re-reading the VARIANT.
     """
     obj = F.col(obj_col)
-    return [J.member(obj, path).alias(f"_t_{name}") for name, _, path in READING_FIELDS]
+
+    def text(dtype: T.DataType, path: str) -> Column:
+        value = J.member(obj, path)
+        if not isinstance(dtype, T.StringType):
+            return value
+        return F.when(value.isNull() | J.member_is_string(obj, path), value).otherwise(J.member_text(F.col("trimmed"), path))
+
+    return [text(dtype, path).alias(f"_t_{name}") for name, dtype, path in READING_FIELDS]
 
 
 def typed_columns() -> list:
@@ -137,9 +144,8 @@ def parse_readings(scanned: DataFrame, keep_line: bool = False) -> DataFrame:
     """
     p = with_parsed(scanned).where(F.col("obj").isNotNull())
     if keep_line:
-        p = p.withColumnRenamed("trimmed", "_trimmed")
-        return _typed(p, ["path", "line_no", "_trimmed"]).select(
-            "path", "line_no", *READING_COLUMNS, F.col("_trimmed").alias("line")
+        return _typed(p, ["path", "line_no", "trimmed"]).select(
+            "path", "line_no", *READING_COLUMNS, F.col("trimmed").alias("line")
         )
     return _typed(p, ["path", "line_no"])
 

@@ -100,39 +100,40 @@ def series_arrays(rollup_df: DataFrame, group: list[str] | None = None) -> DataF
     Takes the unmasked roll-up: buckets are kept as in ``keep_reported_buckets`` (before
     masking), then values are masked. ``x`` holds every kept bucket in ascending order
     (the same array for all series of a group) and ``y`` the station's masked value at
-    each, NULL where it has no bucket there or the value is NULL or masked.
+    each, NULL where it has no bucket there or the value is NULL or masked. A station
+    without any value has its series too.
     The axis length is bounded by look-back / bucket width, so the per-series arrays
-    have a size bound that does not grow with the data. ``group`` names extra columns
-    (such as a range name) that partition the axis.
+    have a size bound that does not grow with the data. Buckets are numbered once, and values
+    are placed by number. ``group`` names extra columns (such as a range name) that partition
+    the axis.
     """
     group = group or []
-    kept = keep_reported_buckets(rollup_df, group)
-    axis = kept.groupBy(*group).agg(F.array_sort(F.collect_set("timestamp")).alias("x")) if group else (
-        kept.agg(F.array_sort(F.collect_set("timestamp")).alias("x")).withColumn("_g", F.lit(0))
-    )
-    stacked = kept.select(
-        *group,
-        "station",
-        "timestamp",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), mask_value(m, F.col(m)).alias("value")) for m in METRIC_NAMES])).alias("mv"),
-    ).select(*group, "station", F.col("mv.metric").alias("metric"), "timestamp", F.col("mv.value").alias("value"))
-    per_series = stacked.groupBy(*group, "station", "metric").agg(
-        F.map_from_entries(F.collect_list(F.struct("timestamp", "value"))).alias("points")
-    )
-    if not group:
-        per_series = per_series.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    else:
-        keys = group
-    joined = per_series.join(axis, keys)
-    return joined.select(
-        *group,
-        "station",
-        "metric",
-        F.concat_ws("_", "station", "metric").alias("series"),
-        "x",
-        F.transform("x", lambda t: F.element_at("points", t)).alias("y"),
+    order = Window.partitionBy(*group, F.lit(0)).orderBy("timestamp")
+    stations = rollup_df.where(F.col("station").isNotNull())
+    reported = stations.groupBy(*group, "timestamp").agg(F.max(any_metric_present()).alias("_any")).where("_any")
+    axis = reported.select(*group, "timestamp", F.row_number().over(order).alias("at"))
+    masked = [mask_value(m, F.col(m)).cast("double").alias(m) for m in METRIC_NAMES]
+    point = F.when(F.col("at").isNotNull(), F.struct("at", *masked))
+    points = stations.join(axis, [*group, "timestamp"], "left").groupBy(*group, "station").agg(
+        F.array_sort(F.collect_list(point)).alias("points")
     )
+    times = axis.groupBy(*group).agg(F.array_sort(F.collect_list("timestamp")).alias("x"))
+    placed = points.join(times, group, "left") if group else points.withColumn("x", times.scalar())
+    none = F.lit(None).cast("double")
+
+    def spread(name: str) -> Column:
+        """The metric's values with a NULL for every bucket that the station lacks."""
+        def with_gap(p: Column, i: Column) -> Column:
+            before = F.when(i == 0, F.lit(0)).otherwise(F.get("points", i - 1)["at"])
+            return F.concat(F.array_repeat(none, p["at"] - before - 1), F.array(p[name]))
+
+        last = F.coalesce(F.get("points", F.size("points") - 1)["at"], F.lit(0))
+        return F.concat(F.flatten(F.transform("points", with_gap)), F.array_repeat(none, F.size("x") - last))
+
+    series = F.array(*[F.struct(F.lit(m).alias("metric"), spread(m).alias("y")) for m in METRIC_NAMES])
+    return placed.withColumn("x", F.coalesce("x", F.array().cast("array<timestamp_ntz>"))).select(
+        *group, "station", "x", F.inline(series)
+    ).select(*group, "station", "metric", F.concat_ws("_", "station", "metric").alias("series"), "x", "y")
 
 
 def json_records(rollup_df: DataFrame) -> DataFrame:

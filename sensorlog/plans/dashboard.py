@@ -331,8 +331,8 @@ def dashboard_all_ranges(spark: SparkSession, tables_dir: str, out: str | None =
     out = out or scratch_path(spark, "dashboard-all-ranges")
     charts = all_range_series(_readings(spark, tables_dir))
     charts.repartition("range_name", "metric").write.partitionBy("range_name", "metric").mode("errorifexists").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("range_name", "metric", "timestamp", "station", "value")
+    schema = "timestamp timestamp_ntz, station string, value double, range_name string, metric string"
+    return spark.read.schema(schema).parquet(out).select("range_name", "metric", "timestamp", "station", "value")
 
 
 ALL_RANGES_SERIES_SQL = "\nUNION ALL\n".join(
@@ -357,7 +357,7 @@ v AS (
 {values}
 ),
 mt(metric) AS (VALUES {names}),
-grid AS (SELECT s.station, mt.metric, t.timestamp FROM (SELECT DISTINCT station FROM k) s, mt, t)
+grid AS (SELECT s.station, mt.metric, t.timestamp FROM (SELECT DISTINCT station FROM r) s, mt, t)
 SELECT g.station, g.metric, g.station || '_' || g.metric AS series,
        list(g.timestamp ORDER BY g.timestamp) AS x, list(v.value ORDER BY g.timestamp) AS y
 FROM grid g LEFT JOIN v USING (station, metric, timestamp)

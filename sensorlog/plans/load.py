@@ -2,8 +2,9 @@
 
 The library functions here work on a table path in place (``load_landing``,
 ``upsert_store``, ``refresh_hourly``). The jobs named after queries take a folder of
-tables; since that folder is read-only input, they first copy its ``readings`` into a
-fresh day-partitioned table under the session's shared folder and merge into the copy.
+tables; since that folder is read-only input, they merge into a new table under the
+session's shared folder that is based on its ``readings``: days that a job does not change
+are read where they are.
 """
 
 from __future__ import annotations
@@ -11,67 +12,59 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from ..functions.timestamps import floor_hour
 from ..operators import dedup, merge, parse, timeseries
-from ..schema import READING_COLUMNS, TABLE_COLUMNS
+from ..schema import READING_COLUMNS, rollup_schema
 from ..session import scratch_path
-from ..sources import store
+from ..sources import landing, store
 from ..sources.tables import read_table, table_path
 
-HOURLY_COLUMNS = ["timestamp", "station", "temperature", "wind_speed", "wind_direction", "lux", "rain_inches", "readings"]
+HOURLY_SCHEMA = rollup_schema(StructField("readings", LongType()))
+HOURLY_COLUMNS = HOURLY_SCHEMA.names[:-1]
 
 
 # ---------------------------------------------------------------- in-place operations
 
 
-def upsert_store(
-    spark: SparkSession, path: str, source: DataFrame, guarded: bool = True, staging: str | None = None
-) -> list:
+def upsert_store(spark: SparkSession, path: str, source: DataFrame, guarded: bool = True, chunks: list[str] = ()) -> list:
     """Merge ``source`` (one row per key) into the table at ``path``; returns the days
     rewritten.
 
-    Stored rows meet the batch by their ``dt``, whatever ``day`` they are filed under. Only
-    the day partitions that a row enters or leaves are staged and rewritten, so a repeated
-    batch writes nothing. A commit that an earlier run left unfinished is finished first.
+    Stored rows meet the batch by their ``dt``, whatever ``day`` they are filed under, and only
+    partitions whose times reach into the batch's days are opened. Only days that a row
+    enters or leaves are written, in one commit with the note that ``chunks`` are loaded, so
+    a repeated batch writes nothing.
     """
-    store.finish_commit(spark, path)
+    table = store.DayTable(spark, path)
     days = merge.touched_days(source)
-    if not days:
-        return []
-    table = store.read_store(spark, path)
-    near = merge.on_dates(days)
-    merged = merge.merge_readings(table.where(near), source, guarded=guarded, flag_changes=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
+    changed, merged = [], None
+    if days:
+        near = table.read(table.partitions_near(days))
+        merged = merge.merge_readings(near, source, guarded=guarded, flag_changes=True).persist(StorageLevel.MEMORY_AND_DISK)
         changed = [r["d"] for r in merged.select(F.explode("_days").alias("d")).distinct().collect()]
-        if not changed:
-            return []
-        dated = sorted(d for d in changed if d is not None)
+    dated = sorted(d for d in changed if d is not None)
+    if changed:
         rewritten = F.coalesce(F.col("day").isin(dated), F.lit(None in changed))
-        staging = staging or scratch_path(spark, "staged-days")
-        store.stage_days(merged.drop("_days").unionByName(table.where(~near)).where(rewritten), staging)
-        store.commit_staged(spark, staging, path, changed)
-        return dated
-    finally:
+        table.commit(merged.where(rewritten), changed, chunks)
+    elif chunks:
+        table.commit(None, [], chunks)
+    if merged is not None:
         merged.unpersist()
+    return dated
 
 
 def load_landing(
-    spark: SparkSession,
-    path: str,
-    lines: DataFrame,
-    quarantine: str,
-    root: str = parse.LANDING_ROOT,
-    staging: str | None = None,
+    spark: SparkSession, path: str, lines: DataFrame, quarantine: str, root: str = parse.LANDING_ROOT, chunks: list[str] = ()
 ) -> dict:
     """Load landed lines (``path, line_no, line``) into the table at ``path``.
 
     Selects station-folder log files, validates and parses each line once, appends
     the rejects that ``quarantine`` does not hold yet to it with their reason, keeps the latest version of every
     key and merges it with the version guard. Safe to rerun: a second load of the same
-    lines changes nothing. Returns the touched days.
+    lines changes nothing. ``chunks`` names what the lines came from, for the table's ledger.
+    Returns the touched days.
     """
     scanned = parse.scan_ndjson(lines, root)
     classified = parse.classify_lines(scanned).persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,13 +77,27 @@ def load_landing(
             rejects = rejects.join(known, ["path", "line_no"], "left_anti").select(*rejects.columns)
         rejects.write.mode("append").parquet(quarantine)
         loadable = classified.where(F.col("status") == "ok").select(*READING_COLUMNS, F.col("trimmed").alias("line"))
-        latest = dedup.dedup_latest(loadable)
-        days = upsert_store(spark, path, latest, guarded=True, staging=staging)
+        days = upsert_store(spark, path, dedup.dedup_latest(loadable), chunks=chunks)
     finally:
         classified.unpersist()
     return {"touched_days": days}
 
 
+def load_new_chunks(spark: SparkSession, path: str, landing_dir: str, quarantine: str, root: str = parse.LANDING_ROOT) -> dict:
+    """Load the chunks of a landing zone that the table's ledger does not name yet.
+
+    A chunk is noted in the commit that loads it, so an interrupted load is repeated whole and
+    a finished one never: without new chunks no line is read. Returns the touched days and
+    the ``chunks`` loaded.
+    """
+    known = store.DayTable(spark, path).loaded_chunks()
+    chunks = sorted(set(landing.landed_chunks(spark, landing_dir)) - known)
+    if not chunks:
+        return {"touched_days": [], "chunks": []}
+    lines = landing.read_landing(spark, landing_dir, chunks)
+    return {**load_landing(spark, path, lines, quarantine, root, chunks), "chunks": chunks}
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """All-time hourly roll-up per station (NULL station its own group), with counts."""
     return (
@@ -100,25 +107,26 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_hourly(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write hourly rows partitioned by ``day`` (the date of the bucket)."""
-    out = store.balanced_by_day(rows.withColumn("day", F.to_date("timestamp")), [*HOURLY_COLUMNS, "day"])
-    writer = out.write.mode(mode).partitionBy("day")
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def hourly_table(spark: SparkSession, path: str) -> store.DayTable:
+    """The stored hourly roll-up at ``path``; ``day`` is the date of the bucket."""
+    return store.DayTable(spark, path, HOURLY_SCHEMA, "timestamp")
+
+
+def write_hourly(rows: DataFrame, path: str) -> None:
+    """Create an hourly table that holds ``rows``."""
+    store.write_store(rows.withColumn("day", F.to_date("timestamp")), path, HOURLY_SCHEMA, "timestamp")
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HOURLY_COLUMNS)
+    return hourly_table(spark, path).read().select(*HOURLY_COLUMNS)
 
 
-def refresh_hourly(spark: SparkSession, hourly_path: str, table_path_: str, changed_keys: DataFrame, staging: str) -> None:
+def refresh_hourly(spark: SparkSession, hourly_path: str, table_path_: str, changed_keys: DataFrame) -> None:
     """Recompute the hourly buckets that ``changed_keys`` (``station, dt``) fall in.
 
     Touched buckets are recomputed from the loaded table, not adjusted by the batch,
     so replaced versions leave no trace. Only the days of touched buckets are read
-    and rewritten; all other buckets keep their stored values.
+    and rewritten, in one commit; all other buckets keep their stored values.
     """
     buckets = (
         changed_keys.where(F.col("station").isNotNull() & F.col("dt").isNotNull())
@@ -128,21 +136,22 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, table_path_: str, chan
     days = sorted(r["d"] for r in buckets.select(F.to_date("timestamp").alias("d")).distinct().collect())
     if not days:
         return
-    table = store.read_store(spark, table_path_).where(merge.on_dates(days))
+    readings = store.DayTable(spark, table_path_)
+    table = readings.read(readings.partitions_near(days)).where(merge.on_dates(days))
     fresh = hourly_rollup(table.join(buckets, [floor_hour(table["dt"]) == buckets["timestamp"], table["station"] == buckets["station"]], "left_semi"))
-    old = spark.read.parquet(hourly_path).where(F.col("day").isin(days)).select(*HOURLY_COLUMNS)
+    hourly = hourly_table(spark, hourly_path)
+    old = hourly.read([p for p in hourly.index() if p["day"] in days]).select(*HOURLY_COLUMNS)
     kept = old.join(buckets, (old["timestamp"] == buckets["timestamp"]) & old["station"].eqNullSafe(buckets["station"]), "left_anti")
-    write_hourly(kept.unionByName(fresh), staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hourly_path)
+    hourly.commit(kept.unionByName(fresh).withColumn("day", F.to_date("timestamp")), days)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
-def _copy_readings(spark: SparkSession, tables_dir: str) -> str:
+def based_on_readings(spark: SparkSession, tables_dir: str) -> str:
+    """A new table that starts with the ``readings`` of a tables folder, without a copy."""
     path = scratch_path(spark, "readings")
-    store.write_store(store.read_store(spark, table_path(tables_dir, "readings")), path)
+    store.base_store(spark, path, table_path(tables_dir, "readings"))
     return path
 
 
@@ -158,21 +167,21 @@ def create_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain merge of the landing zone's latest versions: matched rows overwritten."""
-    path = _copy_readings(spark, tables_dir)
+    path = based_on_readings(spark, tables_dir)
     upsert_store(spark, path, _batch(spark, tables_dir), guarded=False)
     return store.read_store(spark, path)
 
 
 def upsert_readings_guarded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version-guarded merge: a stored row is replaced only by a version at least as new."""
-    path = _copy_readings(spark, tables_dir)
+    path = based_on_readings(spark, tables_dir)
     upsert_store(spark, path, _batch(spark, tables_dir), guarded=True)
     return store.read_store(spark, path)
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landing zone into (a copy of) the stored table; rejects quarantined."""
-    path = _copy_readings(spark, tables_dir)
+    path = based_on_readings(spark, tables_dir)
     lines = read_table(spark, tables_dir, "landed_lines")
     load_landing(spark, path, lines, scratch_path(spark, "quarantine"))
     return store.read_store(spark, path)
@@ -207,14 +216,14 @@ FROM readings WHERE dt IS NOT NULL GROUP BY ALL
 
 def incremental_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landing zone, then recompute only the hourly buckets the load touched."""
-    path = _copy_readings(spark, tables_dir)
+    path = based_on_readings(spark, tables_dir)
     hourly = scratch_path(spark, "hourly")
     write_hourly(hourly_rollup(store.read_store(spark, path)), hourly)
     lines = read_table(spark, tables_dir, "landed_lines")
     scanned = parse.scan_ndjson(lines)
     changed = parse.loadable_readings(scanned).select("station", "dt")
     load_landing(spark, path, lines, scratch_path(spark, "quarantine"))
-    refresh_hourly(spark, hourly, path, changed, scratch_path(spark, "staged-hourly"))
+    refresh_hourly(spark, hourly, path, changed)
     return read_hourly(spark, hourly)
 
 

@@ -21,7 +21,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> str:
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing zone into (a copy of) the stored table; the final table."""
     landing_dir = _landing(spark, tables_dir)
-    table = load_plans._copy_readings(spark, tables_dir)
+    table = load_plans.based_on_readings(spark, tables_dir)
     ingest.ingest_stream(
         spark, landing_dir, table, scratch_path(spark, "quarantine"), scratch_path(spark, "ckpt")
     )
@@ -33,7 +33,7 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_dir = _landing(spark, tables_dir)
     out = scratch_path(spark, "quarantine")
     ingest.stream_rejects(spark, landing_dir, out, scratch_path(spark, "ckpt"))
-    return spark.read.parquet(out).select("path", "line_no", "line", "reason")
+    return spark.read.schema("path string, line_no int, line string, reason string").parquet(out)
 
 
 def stream_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_rollup_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.stream_rollup_minute(
         spark, landing_dir, scratch_path(spark, "versions"), rollup, scratch_path(spark, "ckpt")
     )
-    return spark.read.parquet(rollup).select(*ingest.ROLLUP_COLUMNS)
+    return store.DayTable(spark, rollup, ingest.MINUTE_SCHEMA, "timestamp").read().select(*ingest.ROLLUP_COLUMNS)
 
 
 def late_gate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def late_gate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_dir = _landing(spark, tables_dir)
     out = scratch_path(spark, "gate")
     gate.late_gate_stream(spark, landing_dir, read_table(spark, tables_dir, "readings"), out, scratch_path(spark, "ckpt"))
-    return spark.read.parquet(out).select("path", "line_no", "station", "dt", "landed_at")
+    return spark.read.schema(gate.PASSED_SCHEMA).parquet(out).select(*gate.GATE_COLUMNS)
 
 
 def _minute_rollup_sql() -> str:

@@ -127,3 +127,12 @@ def time_range(name: str) -> TimeRange:
         return RANGES[name]
     except KeyError:
         raise ValueError(f"unknown range {name!r}; expected one of {RANGE_NAMES}") from None
+
+
+def rollup_schema(*extra: T.StructField) -> T.StructType:
+    """Columns of a stored roll-up table: bucket, station, the metrics, ``extra`` and ``day``."""
+    metrics = [T.StructField(m, T.DoubleType()) for m in METRIC_NAMES]
+    return T.StructType([
+        T.StructField("timestamp", T.TimestampNTZType()), T.StructField("station", T.StringType()),
+        *metrics, *extra, T.StructField("day", T.DateType()),
+    ])

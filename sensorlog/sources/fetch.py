@@ -1,7 +1,6 @@
 """Parallel HTTP download of listings and log files.
 
-The URL table is spread over tasks and each task downloads its URLs with a timeout,
-reporting one result row per URL: status and body on success, the error text when the
+Each URL is downloaded by its own task with a timeout, which reports one result row: status and body on success, the error text when the
 request fails, so one bad feed never stops the others.
 """
 
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "station string, url string, fetched_at timestamp_ntz, status int, body string, error string"
 
@@ -32,31 +30,19 @@ def _download(url: str, timeout: float) -> tuple[int | None, str | None, str | N
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch_urls(urls: DataFrame, timeout: float = 30.0, tasks: int | None = None) -> DataFrame:
+def fetch_urls(urls: DataFrame, timeout: float = 30.0) -> DataFrame:
     """Download every ``(station, url)`` row; one result row per input row.
 
-    ``tasks`` sets how many parallel download tasks the URLs are spread over (default:
-    the session's default parallelism). A failed request gives a NULL status (timeout,
-    connection error) or its HTTP status, plus an ``error`` text.
+    Each URL is a task of its own, so slow servers hold up no others and a lost executor costs
+    only its own downloads. A failed request gives a NULL status (timeout, connection error)
+    or its HTTP status, plus an ``error`` text.
     """
-    n = tasks or urls.sparkSession.sparkContext.defaultParallelism
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for station, url in zip(batch["station"], batch["url"]):
                 status, body, error = _download(url, timeout)
-                rows.append((station, url, _dt.datetime.now(), status, body, error))
-            yield pd.DataFrame(rows, columns=["station", "url", "fetched_at", "status", "body", "error"])
-
-    return urls.select("station", "url").repartition(n).mapInPandas(run, FETCH_SCHEMA)
-
+                row = (station, url, _dt.datetime.now(), status, body, error)
+                yield pd.DataFrame([row], columns=["station", "url", "fetched_at", "status", "body", "error"])
 
-def fetch_listings_and_files(feeds: DataFrame, plan: DataFrame | None = None, timeout: float = 30.0) -> DataFrame:
-    """Download each feed's listing and, if given, each planned file (``file_url``),
-    tagged with ``kind`` ``index`` or ``file``."""
-    urls = feeds.select("station", F.col("feed_url").alias("url"), F.lit("index").alias("kind"))
-    if plan is not None:
-        urls = urls.unionByName(plan.select("station", F.col("file_url").alias("url"), F.lit("file").alias("kind")))
-    fetched = fetch_urls(urls.select("station", "url"), timeout=timeout)
-    return fetched.join(urls.dropDuplicates(["station", "url"]), ["station", "url"], "left")
+    urls = urls.select("station", "url")
+    return urls.repartition(max(urls.count(), 1)).mapInPandas(run, FETCH_SCHEMA)

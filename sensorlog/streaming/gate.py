@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import parse, timeseries
 from .ingest import _run, landing_stream
 
+PASSED_SCHEMA = "path string, line_no int, station string, dt timestamp_ntz, landed_at timestamp_ntz"
 GATE_COLUMNS = ["path", "line_no", "station", "dt", "landed_at"]
 TOPS_SCHEMA = "station string, landed_at timestamp_ntz, top timestamp_ntz"
 
@@ -73,6 +74,7 @@ def late_gate_stream(
         passed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         rows.unpersist()
 
+    spark.createDataFrame([], PASSED_SCHEMA).write.mode("ignore").parquet(f"{out}/batch=-1")
     stream = landing_stream(spark, landing_dir, files_per_batch)
     query = stream.writeStream.foreachBatch(judge).option("checkpointLocation", f"{checkpoint}/progress")
     return _run(query, available_now)

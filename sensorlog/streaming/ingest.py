@@ -9,8 +9,6 @@ batch id, so a batch replayed after a failure changes nothing twice.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,10 +16,12 @@ from pyspark.sql import types as T
 from ..operators import dedup, parse, timeseries
 from ..functions.timestamps import floor_minutes
 from ..plans import load as load_plans
-from ..schema import LANDED_LINES_SCHEMA, READING_COLUMNS
+from ..schema import LANDED_LINES_SCHEMA, READING_COLUMNS, READING_SCHEMA, rollup_schema
 from ..sources import landing, store
 
-ROLLUP_COLUMNS = ["timestamp", "station", "temperature", "wind_speed", "wind_direction", "lux", "rain_inches"]
+MINUTE_SCHEMA = rollup_schema()
+ROLLUP_COLUMNS = MINUTE_SCHEMA.names[:-1]
+VERSIONS_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField("line", T.StringType()), T.StructField("day", T.DateType())])
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,26 +70,20 @@ def ingest_stream(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        scanned = parse.scan_ndjson(batch, root)
-        classified = parse.classify_lines(scanned)
+        classified = parse.classify_lines(parse.scan_ndjson(batch, root)).persist()
         rejects = classified.where(~F.col("status").isin("ok", "blank")).select(
             "path", "line_no", "line", F.col("status").alias("reason")
         )
         rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         loadable = classified.where(F.col("status") == "ok").select(*READING_COLUMNS, F.col("trimmed").alias("line"))
-        load_plans.upsert_store(
-            spark, table, dedup.dedup_latest(loadable), guarded=True, staging=f"{checkpoint}/staging/{batch_id}-{_stamp()}"
-        )
+        load_plans.upsert_store(spark, table, dedup.dedup_latest(loadable))
+        classified.unpersist()
 
     stream = landing_stream(spark, landing_dir, files_per_batch)
     query = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{checkpoint}/progress")
     return _run(query, available_now)
 
 
-def _stamp() -> str:
-    return _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-
-
 def stream_rejects(
     spark: SparkSession, landing_dir: str, quarantine: str, checkpoint: str, available_now: bool = True, root: str = parse.LANDING_ROOT
 ):
@@ -110,6 +104,8 @@ def stream_watermarks(
     rows = parse.loadable_readings(parse.scan_ndjson(landing_stream(spark, landing_dir), root))
     marks = rows.groupBy("station").agg(F.max("dt").alias("last_ts"))
 
+    spark.createDataFrame([], marks.schema).write.mode("ignore").parquet(out)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
@@ -132,34 +128,29 @@ def stream_rollup_minute(
     tie-breaks), partitioned by day. Each batch merges its rows into the touched days
     of ``versions``, then recomputes only the minutes its keys fall in from the merged
     versions and replaces those minutes in ``rollup``; a corrected version therefore
-    replaces its earlier contribution. Both tables rewrite only touched days.
+    replaces its earlier contribution. Both tables rewrite only touched days, each in one
+    commit, and a batch that is repeated after a crash between the two gives the same.
     """
-    version_cols = [*READING_COLUMNS, "line"]
+    kept_versions = store.DayTable(spark, versions, VERSIONS_SCHEMA)
+    minute_table = store.DayTable(spark, rollup, MINUTE_SCHEMA, "timestamp")
+    for table in (kept_versions, minute_table):
+        if not table.version():
+            table.publish(1, [])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = parse.loadable_readings(parse.scan_ndjson(batch, root)).select(*version_cols)
+        rows = parse.loadable_readings(parse.scan_ndjson(batch, root)).select(*READING_COLUMNS, "line").persist()
         days = sorted(r["d"] for r in rows.select(F.to_date("dt").alias("d")).distinct().collect())
-        if not days:
-            return
-        stamp = f"{batch_id}-{_stamp()}"
-        schema_v = T.StructType(list(rows.schema.fields) + [T.StructField("day", T.DateType())])
-        old = _read_or_empty(spark, versions, schema_v).where(F.col("day").isin(days)).drop("day")
-        merged = _latest_with_line(old.unionByName(rows))
-        staged_v = f"{checkpoint}/staging/versions-{stamp}"
-        merged.withColumn("day", F.to_date("dt")).write.partitionBy("day").parquet(staged_v)
-        spark.read.parquet(staged_v).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(versions)
-        minutes = rows.select(floor_minutes(F.col("dt"), 1).alias("timestamp"), "station").distinct()
-        current = spark.read.parquet(versions).where(F.col("day").isin(days))
-        fresh = timeseries.rollup(
-            current.join(minutes, [floor_minutes(current["dt"], 1) == minutes["timestamp"], current["station"] == minutes["station"]], "left_semi"),
-            1,
-        )
-        schema = "timestamp timestamp_ntz, station string, temperature double, wind_speed double, wind_direction double, lux double, rain_inches double, day date"
-        prior = _read_or_empty(spark, rollup, schema).where(F.col("day").isin(days)).drop("day")
-        kept = prior.join(minutes, ["timestamp", "station"], "left_anti")
-        staged_r = f"{checkpoint}/staging/rollup-{stamp}"
-        kept.unionByName(fresh.select(*ROLLUP_COLUMNS)).withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(staged_r)
-        spark.read.parquet(staged_r).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(rollup)
+        if days:
+            old = kept_versions.read([p for p in kept_versions.index() if p["day"] in days]).drop("day")
+            kept_versions.commit(_latest_with_line(old.unionByName(rows)).withColumn("day", F.to_date("dt")), days)
+            minutes = rows.select(floor_minutes(F.col("dt"), 1).alias("timestamp"), "station").distinct()
+            current = kept_versions.read([p for p in kept_versions.index() if p["day"] in days])
+            touched = [floor_minutes(current["dt"], 1) == minutes["timestamp"], current["station"] == minutes["station"]]
+            fresh = timeseries.rollup(current.join(minutes, touched, "left_semi"), 1).select(*ROLLUP_COLUMNS)
+            prior = minute_table.read([p for p in minute_table.index() if p["day"] in days]).drop("day")
+            kept = prior.join(minutes, ["timestamp", "station"], "left_anti").select(*ROLLUP_COLUMNS)
+            minute_table.commit(kept.unionByName(fresh).withColumn("day", F.to_date("timestamp")), days)
+        rows.unpersist()
 
     stream = landing_stream(spark, landing_dir)
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/progress")
@@ -176,9 +167,3 @@ def _latest_with_line(rows: DataFrame) -> DataFrame:
     )
     g = rows.groupBy("station", "dt").agg(best.alias("_b"))
     return g.select("station", "dt", *[F.col(f"_b._row.{c}").alias(c) for c in READING_COLUMNS[2:]], F.col("_b._r2").alias("line"))
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if store.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)

@@ -2,7 +2,7 @@
 
 from sensorlog.operators import dedup, merge, parse, timeseries
 from sensorlog.plans import dashboard, ingest
-from sensorlog.plans import load as load_plans
+from sensorlog.session import scratch_path
 from sensorlog.sources import store
 from sensorlog.sources.tables import read_table
 
@@ -21,8 +21,7 @@ def test_rollup_pushes_both_bounds_and_prunes_columns(spark, small):
 
 
 def test_window_prunes_day_partitions(spark, small):
-    path = load_plans._copy_readings(spark, small)
-    table = store.read_store(spark, path)
+    table = store.write_store(read_table(spark, small, "readings"), scratch_path(spark, "readings")).read()
     plan = _plan(timeseries.trailing_window(table, "week", day="day"))
     assert "PartitionFilters: [" in plan and "isnull(day" in plan
 
