@@ -49,36 +49,41 @@ def member_is_string(obj: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$[0].{path}", "variant")) == F.lit("STRING")
 
 
-def member_text(line: Column, path: str) -> Column:
-    """The JSON text of member ``path`` as ``line`` writes it, with its own order and number forms.
+def inner_texts(line: Column) -> Column:
+    """The JSON text of every member of the objects in ``line``'s object, as the line writes it.
 
-    Reads the tokens of a well-formed object in order and keeps track of the depth; of
-    repeated members the last one counts.
+    A map from ``inner_path`` to text, such as ``1.50``, ``{"b":1,"a":2}`` or ``"a string"``.
+    Reads the tokens of a well-formed object in order and keeps track of the depth; of repeated
+    members the last one counts. Far slower than ``member``: meant for the few lines that need it.
     """
-    keys = [f'"{k}"' for k in path.split(".")]
-    size = len(keys)
-    state = "depth int, inside int, last string, entering boolean, value string, found string"
+    state = "struct<depth:int,outer:string,inner:string,last:string,value:string,found:array<struct<path:string,text:string>>>"
 
     def step(s: Column, token: Column) -> Column:
-        opens, closes = token.isin("{", "["), token.isin("}", "]")
-        blank = token.rlike(r"^\s")
-        here = s["depth"] == s["inside"] + 1  # among the members that can be the next key of the path
-        named = (token == ":") & here & s["value"].isNull() & (s["last"] == F.element_at(F.array(*map(F.lit, keys)), s["inside"] + 1))
-        enters = s["entering"] & (token == "{")
-        ends = s["value"].isNotNull() & (s["depth"] == size) & (closes | (token == ","))
-        starts = named & (s["inside"] == size - 1)
-        leaves = closes & here & (s["inside"] > 0)
+        names = token == ":"
+        enters, starts = names & (s["depth"] == 1), names & (s["depth"] == 2)
+        ends = (s["depth"] == 2) & token.isin(",", "}") & s["value"].isNotNull()
+        path = F.concat(s["outer"], F.lit("."), s["inner"])
+        replaced = F.when(enters, F.concat(s["last"], F.lit("."))).when(ends, path)
+        kept = F.filter(s["found"], lambda m: ~m["path"].startswith(replaced))
+        added = F.array(F.struct(path.alias("path"), F.trim(s["value"]).alias("text")))
         return F.struct(
-            (s["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
-            (s["inside"] + enters.cast("int") - leaves.cast("int")).alias("inside"),
-            F.when(blank, s["last"]).otherwise(token).alias("last"),
-            (F.coalesce(named, F.lit(False)) & ~starts | s["entering"] & blank).alias("entering"),
+            (s["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+            F.when(enters, s["last"]).otherwise(s["outer"]).alias("outer"),
+            F.when(starts, s["last"]).otherwise(s["inner"]).alias("inner"),
+            F.when(token.rlike(r"^\s"), s["last"]).otherwise(token).alias("last"),
             F.when(starts, F.lit("")).when(~ends, F.concat(s["value"], token)).alias("value"),
-            F.when(ends, F.trim(s["value"])).when(~named | s["value"].isNotNull(), s["found"]).alias("found"),
-        ).cast(f"struct<{state.replace(' ', ':').replace(',:', ',')}>")
+            F.when(ends, F.concat(kept, added)).when(enters, kept).otherwise(s["found"]).alias("found"),
+        ).cast(state)
 
-    start = F.from_json(F.lit('{"depth":0,"inside":0,"last":"","entering":false}'), state)
-    return F.aggregate(F.regexp_extract_all(line, F.lit(JSON_TOKEN), F.lit(0)), start, step)["found"]
+    none = F.lit(None).cast("string")
+    start = F.struct(F.lit(0), none, none, none, none, F.array()).cast(state)
+    tokens = F.regexp_extract_all(line, F.lit(JSON_TOKEN), F.lit(0))
+    return F.aggregate(tokens, start, step, lambda s: F.map_from_entries(s["found"]))
+
+
+def inner_path(path: str) -> str:
+    """The key of ``inner_texts`` for a dotted path of two names."""
+    return ".".join(f'"{name}"' for name in path.split("."))
 
 
 def decimal_double(text: Column) -> Column:

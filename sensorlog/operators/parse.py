@@ -88,23 +88,31 @@ def wall_clock(scanned: DataFrame) -> DataFrame:
     )
 
 
-def member_texts(obj_col: str = "obj") -> list:
+def member_texts() -> list:
     """One text column ``_t_{name}`` per reading column: the raw member value as text.
 
     Extracting each member once, in its own projection, keeps the typed conversions
-    (which test and cast the text several times) from re-reading the VARIANT.
+    (which test and cast the text several times) from re-reading the VARIANT. Where
+    ``written`` is not NULL, values other than strings come from it as the line writes them.
     """
-    obj = F.col(obj_col)
-
     def text(dtype: T.DataType, path: str) -> Column:
-        value = J.member(obj, path)
+        value = J.member(F.col("obj"), path)
         if not isinstance(dtype, T.StringType):
             return value
-        return F.when(value.isNull() | J.member_is_string(obj, path), value).otherwise(J.member_text(F.col("trimmed"), path))
+        exact = F.col("written")[J.inner_path(path)]
+        return F.when(exact.isNull() | exact.startswith('"'), value).otherwise(exact)
 
     return [text(dtype, path).alias(f"_t_{name}") for name, dtype, path in READING_FIELDS]
 
 
+def has_unquoted_text(obj: Column) -> Column:
+    """Whether a text column of the reading holds something else than a JSON string."""
+    found = F.lit(False)
+    for path in sorted({path for _, dtype, path in READING_FIELDS if isinstance(dtype, T.StringType)}):
+        found = found | (J.member(obj, path).isNotNull() & ~J.member_is_string(obj, path))
+    return found
+
+
 def typed_columns() -> list:
     """The 30 typed reading columns from the ``member_texts`` columns.
 
@@ -132,7 +140,8 @@ def typed_columns() -> list:
 
 def _typed(df: DataFrame, keep: list[str]) -> DataFrame:
     """Project ``keep`` plus the 30 typed reading columns from a frame with ``obj``."""
-    texts = df.select(*keep, *member_texts())
+    written = F.when(has_unquoted_text(F.col("obj")), J.inner_texts(F.col("trimmed")))
+    texts = df.withColumn("written", written).select(*keep, *member_texts())
     return texts.select(*keep, *typed_columns())
 
 

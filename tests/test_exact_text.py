@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from sensorlog.functions.json import member_text
+from sensorlog.functions.json import inner_path, inner_texts
 from sensorlog.operators import parse, reshape
 from sensorlog.sources import listings
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def test_members_keep_their_json_text(spark):
         '{"node":[{"hostname":1}]}': None,
     }
     rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "line string, expected string")
-    got = rows.select("line", "expected", member_text(F.col("line"), "node.hostname").alias("text")).collect()
+    got = rows.select("line", "expected", inner_texts(F.col("line"))[inner_path("node.hostname")].alias("text")).collect()
     assert [(r.line, r.text) for r in got] == [(r.line, r.expected) for r in got]
     lines = [(f"/landing/wx_a/{i}.txt", 1, k) for i, k in enumerate(cases)]
     parsed = parse.parse_readings(spark.createDataFrame(lines, "path string, line_no int, line string"))
