@@ -98,6 +98,16 @@ def load_new_chunks(spark: SparkSession, path: str, landing_dir: str, quarantine
     return {**load_landing(spark, path, lines, quarantine, root, chunks), "chunks": chunks}
 
 
+def load_log_folder(spark: SparkSession, path: str, folder: str, quarantine: str) -> dict:
+    """Load a folder tree of log text files, as copied from a collector, into the table at ``path``.
+
+    Reads every ``.txt`` file at any depth below a station's folder (``wx_...``) and leaves it as
+    it is. The table is created if it is missing. Loading the folder again changes nothing.
+    """
+    store.create_store(spark, path)
+    return load_landing(spark, path, landing.read_text_landing(spark, folder), quarantine)
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """All-time hourly roll-up per station (NULL station its own group), with counts."""
     return (
