@@ -61,19 +61,27 @@ def canonical_url(url: Column) -> Column:
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges (``src``, ``dst``) from each page's address to those it stands for.
 
-    Taken from the canonical link and the refresh redirect in the page, where it has them
-    (absolute addresses only), and from the usual redirect of its address.
+    Taken from the canonical link and the refresh redirect in the page, where it has them,
+    and from the usual redirects of all these addresses. Linked addresses are nodes as they are
+    written, so that rules see their whole paths.
     """
-    def tag(pattern: str) -> Column:
-        target = F.regexp_extract("html", pattern, 1)
-        return F.when(target.contains("://"), canonical_url(target))
-
-    address = canonical_url(F.col("url"))
-    targets = F.array(address, tag(CANONICAL_TAG), tag(REFRESH_TAG))
+    url = F.col("url")
+    linked = [absolute_url(F.regexp_extract("html", tag, 1), url) for tag in (CANONICAL_TAG, REFRESH_TAG)]
+    edge = lambda src, dst: F.struct(src.alias("src"), dst.alias("dst"))
+    edges = [edge(url, canonical_url(url)), *[edge(url, t) for t in linked], *[edge(t, canonical_url(t)) for t in linked]]
+    return pages.where(url.contains("://")).select(F.inline(F.array(*edges))).where("src <> dst")
+
+
+def absolute_url(link: Column, base: Column) -> Column:
+    """``link`` as an address, if need be relative to the page at ``base``; NULL for an empty link."""
+    origin = F.regexp_extract(base, r"^(?s:.*?)://[^/?#]*", 0)
+    folder = F.concat(origin, F.regexp_replace(url_path(base), r"[^/]*$", ""))
+    folder = F.when(folder == origin, F.concat(origin, F.lit("/"))).otherwise(folder)
     return (
-        pages.where(F.col("url").contains("://"))
-        .select(F.col("url").alias("src"), F.explode(targets).alias("dst"))
-        .where("dst IS NOT NULL AND src <> dst")
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"^((?s:.*?):)//", 1), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link != "", F.concat(folder, link))
     )
 
 

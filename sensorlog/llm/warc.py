@@ -170,14 +170,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     starts = reachable_offsets(candidates.select("file", "start", "next").where("next IS NOT NULL"))
     records = candidates.join(starts, ["file", "start"])
     # A record that goes on behind its piece has the magic line in its payload.
-    cut = written(records.where("next > stop").select("file", "start", "place"), "cut-records")
+    cut = written(records.where("next > stop").select("file", "start"), "cut-records")
     if not cut.isEmpty():
-        inner = candidates.join(starts, ["file", "start"], "left_anti").select("file", "start", "place")
+        # Another scan may deal the files to tasks in another way, so its pieces are placed anew.
+        again = pieces.join(cut.select("file").distinct(), "file", "left_semi")
+        again = written(again.select("file", "block", "place", length.alias("length"), "piece"), "pieces-of-cut-records")
+        inner = candidates.join(starts, ["file", "start"], "left_anti").select("file", "start")
         order = Window.partitionBy("file").orderBy("start")
         parts = cut.withColumn("record", F.col("start")).unionByName(inner, allowMissingColumns=True)
         parts = parts.withColumn("record", F.last("record", ignorenulls=True).over(order))
         joined = (
-            pieces.drop("block").join(parts, ["file", "place"])
+            with_offsets(again).select("file", "start", "piece").join(parts, ["file", "start"])
             .groupBy("file", F.col("record").alias("start"))
             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "piece"))), lambda p: p["piece"]), MAGIC).alias("piece"))
             .select("file", "start", *[c.alias("whole_digest") for c in parse_candidate(F.col("piece"))[-1:]])
@@ -197,7 +200,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_warc(read_table(spark, tables_dir, "pages"), path)
 
     def page(record: str) -> Column:
-        return F.regexp_extract(record, r"^urn:page:(\d+)$", 1).try_cast("long")
+        return F.regexp_extract(record, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
     return read_warc(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

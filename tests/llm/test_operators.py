@@ -363,3 +363,35 @@ def test_segmentations_do_not_depend_on_the_other_texts():
     together = sampled(list(range(6)))
     assert [sampled([r])[0] for r in range(6)] == together
     assert [len(f) for f in together] == [1, 5, 5, 5, 5, 2]
+
+
+def test_links_in_pages_carry_decisions(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([
+        (1, "http://a.org/x/1", link.format("https://shop.net/")), (2, "http://a.org/x/2", link.format("/en/two")),
+        (3, "http://a.org/x/3", link.format("three.html")), (4, "http://a.org", link.format("//b.com/de/")),
+        (5, "http://c.org/5", link.format("")), (6, "http://a.org/en/two", None), (-7, None, "x"),
+    ], "page_id long, url string, html string")
+    rules = [("net", "/", "block"), ("a.org", "/en/", "block"), ("a.org", "/x/three", "block"), ("b.com", "/de/", "block")]
+    got = url_filters.judge_urls(pages, url_filters.alias_edges(pages), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "block", -7: "allow"}
+
+
+def test_archives_read_alike_however_files_are_split(spark, monkeypatch):
+    inner = "x WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\nmore "  # made up to look like records
+    pages = spark.createDataFrame([(i - 3, "u", inner * (i % 3) + str(i)) for i in range(200)], "page_id long, url string, html string")
+    path = scratch_path(spark, "warc")
+    warc.write_warc(pages, path)
+    reachable = warc.reachable_offsets
+
+    def between_scans(links):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        return reachable(links)
+
+    monkeypatch.setattr(warc, "reachable_offsets", between_scans)
+    try:
+        got = {r.record_id: r.payload_digest for r in warc.read_warc(spark, path).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    digest = lambda t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()
+    assert got == {f"urn:page:{r.page_id}": digest(r.html) for r in pages.collect()}
