@@ -65,11 +65,13 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     and from the usual redirects of all these addresses. Linked addresses are nodes as they are
     written, so that rules see their whole paths.
     """
-    url = F.col("url")
-    linked = [absolute_url(F.regexp_extract("html", tag, 1), url) for tag in (CANONICAL_TAG, REFRESH_TAG)]
-    edge = lambda src, dst: F.struct(src.alias("src"), dst.alias("dst"))
-    edges = [edge(url, canonical_url(url)), *[edge(url, t) for t in linked], *[edge(t, canonical_url(t)) for t in linked]]
-    return pages.where(url.contains("://")).select(F.inline(F.array(*edges))).where("src <> dst")
+    url, target = F.col("url"), F.col("target")
+    found = [F.regexp_extract("html", tag, 1) for tag in (CANONICAL_TAG, REFRESH_TAG)]
+    # Exploded first, so that each page is searched only once.
+    links = pages.where(url.contains("://")).select("url", F.explode(F.array_distinct(F.array(*found))).alias("link"))
+    links = links.withColumn("target", absolute_url(F.col("link"), url))
+    edges = [F.struct(a.alias("src"), b.alias("dst")) for a, b in ((url, canonical_url(url)), (url, target), (target, canonical_url(target)))]
+    return links.select(F.inline(F.array(*edges))).where("src <> dst")
 
 
 def absolute_url(link: Column, base: Column) -> Column:
