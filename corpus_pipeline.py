@@ -23,7 +23,7 @@ def count_characters(docs: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the rules and resemble their language and source."""
-    return quality.judge_quality(docs).where("quality.kept").drop("quality")
+    return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return count_characters(surrogates.replace_entities(docs, "sensorlog"))
+    return count_characters(surrogates.replace_entities(docs, surrogates.secret_key()))
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+    """Apply all stages to the documents of ``sf_dir``.
+
+    NULL and blank texts fail the quality rules, repeated rows leave one of each, and an
+    empty table gives an empty result. Columns beyond those of the stages stay as they are.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .expressions import free_name
 from .fm_index import FMIndex
 
 WINDOW = 10
@@ -103,35 +104,35 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str |
         yield [(r["item_id"], r["text"]) for r in part.toLocalIterator()]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add ``leaks`` to documents: struct of ``n_words``, ``spans`` and ``items``.
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, name: str = "leaks") -> DataFrame:
+    """Add the column ``name`` to documents: struct of ``n_words``, ``spans`` and ``items``.
 
     ``spans`` are the merged runs of words (``start``, ``end``) that lie in an occurrence of
     ``window`` consecutive words of a benchmark item, or of all words of a shorter item.
     ``items`` are the ids of the items found, as text, without repeats. A NULL text has no
     words, an item without words is never found, one without an id counts only for spans.
-    An input column named ``leaks`` is replaced.
+    An input column of that name is replaced.
 
     Documents are indexed in shards as they are read, and all phrases of a block of the
     benchmark are searched for at once. A benchmark beyond one block takes a pass for each.
     """
     kind = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
     empty = F.lit(None).cast(kind)
-    found = docs.withColumn("leaks", empty)
+    found = docs.withColumn(name, empty)
     schema = found.schema
     for items in benchmark_blocks(benchmark):
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
 
         def run(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield add_leaks(batch, phrases.value)
+                yield add_leaks(batch, phrases.value, name)
 
         found = found.mapInArrow(run, schema)
     return found
 
 
-def add_leaks(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
-    """Search a batch shard by shard, and join the spans and items with those already in ``leaks``."""
+def add_leaks(batch: pa.RecordBatch, phrases: Phrases, name: str) -> pa.RecordBatch:
+    """Search a batch shard by shard, and join the spans and items with those already in column ``name``."""
     rows, shard, size = [], [], 0
     number = phrases.numbers.get
     for text in batch["text"]:
@@ -142,7 +143,7 @@ def add_leaks(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
             rows += zip(map(len, shard), phrases.search(shard))
             shard, size = [], 0
     rows += zip(map(len, shard), phrases.search(shard))
-    at = batch.schema.get_field_index("leaks")
+    at = batch.schema.get_field_index(name)
     leaks = []
     for (words, (spans, items)), old in zip(rows, batch[at].to_pylist()):
         if old:
@@ -167,18 +168,19 @@ def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without the passages they share with the benchmark; other columns stay."""
-    found = find_passages(docs, benchmark, window)
+    leaks = free_name(docs, "leaks")
+    found = find_passages(docs, benchmark, window, leaks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = [
                 remove_spans(text.as_py(), [(s["start"], s["end"]) for s in leak["spans"]]) if leak["spans"] else text.as_py()
-                for text, leak in zip(batch["text"], batch["leaks"].to_pylist())
+                for text, leak in zip(batch["text"], batch[leaks].to_pylist())
             ]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["leaks"])
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([leaks])
 
-    return found.mapInArrow(run, found.drop("leaks").schema)
+    return found.mapInArrow(run, found.drop(leaks).schema)
 
 
 def report_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Documents of one language and source resemble each other. For each such group a minimum
 covariance determinant estimate describes the bulk of it, and documents far from that bulk
-by Mahalanobis distance are rejected. Groups that are too small for an estimate are held
-against their language, and small languages against all documents.
+by Mahalanobis distance are rejected. The estimate of a group leans on that of its language,
+and this on that of all documents, the more so the fewer documents it has.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -24,8 +24,10 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 STATISTICS = ["word_length", "symbols", "dup_lines", "repeats"]
-QUANTUM = 100  # statistics are logarithms in whole hundredths, so that sums are exact
-SPREAD = 30  # least standard deviation of a statistic, in hundredths
+QUANTUM = 10  # statistics are logarithms in whole tenths, so that many documents share a vector
+SPREAD = 3  # least standard deviation of a statistic, in tenths
+CERTAINTY = 0.9999
+PRIOR = 25  # documents of the wider group that a group's estimate takes in
 ANY = "*"  # in place of a language or source: all of them
 
 
@@ -117,52 +119,79 @@ def squared_distance(vector: list[Column], fit: str = "") -> Column:
     return sum((s * s for s in steps[1:]), steps[0] * steps[0])
 
 
+def triangle(size: int) -> list[tuple[int, int]]:
+    """Places on and below the diagonal of a square matrix."""
+    return [(i, j) for i in range(size) for j in range(i + 1)]
+
+
 def with_cholesky(fits: DataFrame, size: int) -> DataFrame:
     """Add the lower factor chol_i_j of the covariances cov_i_j."""
-    for i in range(size):
-        for j in range(i + 1):
-            rest = F.col(f"cov_{i}_{j}")
-            for k in range(j):
-                rest = rest - F.col(f"chol_{i}_{k}") * F.col(f"chol_{j}_{k}")
-            fits = fits.withColumn(f"chol_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"chol_{j}_{j}"))
-    return fits.select("lang", "source", "peers", *[c for c in fits.columns if c.startswith(("center_", "chol_"))])
+    for i, j in triangle(size):
+        rest = F.col(f"cov_{i}_{j}")
+        for k in range(j):
+            rest = rest - F.col(f"chol_{i}_{k}") * F.col(f"chol_{j}_{k}")
+        fits = fits.withColumn(f"chol_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"chol_{j}_{j}"))
+    return fits
 
 
-def robust_fits(rows: DataFrame, names: list[str], share: float = 0.75, steps: int = 5) -> DataFrame:
-    """Minimum covariance determinant estimate of each group (``lang``, ``source``).
+def starting_fits(vectors: DataFrame, names: list[str], draws: int) -> DataFrame:
+    """Fits around the medians of each group and around ``draws`` of its rows, with equal spread."""
+    # The least of these numbers belongs to each row of a group with equal probability.
+    share = lambda draw: (F.pmod(F.xxhash64(F.lit(draw), *names), F.lit(2**40)) + 1) / F.lit(2.0**40 + 1)
+    order = lambda draw: F.struct(-F.log(share(draw)) / F.col("n"), *names)
+    medians = F.array(*[F.percentile(n, 0.5, F.col("n")) for n in names])
+    drawn = [F.min_by(F.array(*[F.col(n).cast("double") for n in names]), order(i)) for i in range(draws)]
+    centers = vectors.groupBy("lang", "source").agg(F.sum("n").alias("peers"), F.array(medians, *drawn).alias("centers"))
+    fits = centers.select("lang", "source", "peers", F.posexplode("centers").alias("start", "center"))
+    return fits.select(
+        "lang", "source", "peers", "start", F.lit(float("inf")).alias("determinant"),
+        *[F.col("center")[i].alias(f"center_{i}") for i in range(len(names))],
+        *[F.lit(float(SPREAD**2 if i == j else 0)).alias(f"cov_{i}_{j}") for i, j in triangle(len(names))],
+    )
 
-    Starts from medians and median deviations, then repeats the concentration step: take
-    the ``share`` of rows nearest to the current estimate, and estimate centre and
-    covariance from these. All sums are of whole numbers, so a rerun gives the same fit.
+
+def concentrate(vectors: DataFrame, fits: DataFrame, names: list[str], share: float) -> DataFrame:
+    """Fit each start again to the ``share`` of its group's rows that lie nearest to it.
+
+    ``determinant`` is the logarithm of the new covariance's determinant, ``before`` that of the old one.
     """
-    keys, size = ["lang", "source"], len(names)
-    fits = written(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("peers"), *[F.percentile(n, 0.5).alias(f"center_{i}") for i, n in enumerate(names)]), "medians")
-    spread = rows.join(fits, keys).groupBy(*keys).agg(
-        F.first("peers").alias("peers"), *[F.first(f"center_{i}").alias(f"center_{i}") for i in range(size)],
-        *[F.percentile(F.abs(F.col(n) - F.col(f"center_{i}")), 0.5).alias(f"mad_{i}") for i, n in enumerate(names)],
+    keys, size = ["lang", "source", "start"], len(names)
+    near = vectors.join(fits, ["lang", "source"]).withColumn("distance", squared_distance([F.col(n) for n in names]))
+    nearer = F.sum("n").over(Window.partitionBy(*keys).orderBy("distance", *names).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    taken = F.least("n", F.ceil(share * F.col("peers")) - nearer)
+    bulk = near.select(*keys, "peers", "determinant", *names, taken.alias("taken")).where("taken > 0").groupBy(*keys).agg(
+        F.first("peers").alias("peers"), F.first("determinant").alias("before"), F.sum("taken").alias("n"),
+        *[F.sum(F.col("taken") * F.col(n)).alias(f"sum_{i}") for i, n in enumerate(names)],
+        *[F.sum(F.col("taken") * F.col(names[i]) * F.col(names[j])).alias(f"sum_{i}_{j}") for i, j in triangle(size)],
     )
-    for i in range(size):
-        for j in range(i + 1):
-            spread = spread.withColumn(f"cov_{i}_{j}", F.pow(1.4826 * F.col(f"mad_{i}"), 2) + SPREAD**2 if i == j else F.lit(0.0))
-    fits = written(with_cholesky(spread, size), "fits")
     # The covariance of the nearest rows understates that of all rows by this factor.
     scale = share / chi_square_share(chi_square_quantile(share, size), size + 2)
-    for _ in range(steps):
-        near = rows.join(fits, keys).withColumn("distance", F.round(F.log1p(squared_distance([F.col(n) for n in names])), 3))
-        edge = written(near.groupBy(*keys).agg(F.percentile("distance", share).alias("edge")), "edges-of-bulk")
-        bulk = near.join(edge, keys).where("distance <= edge").groupBy(*keys).agg(
-            F.first("peers").alias("peers"), F.count(F.lit(1)).alias("n"),
-            *[F.sum(n).alias(f"sum_{i}") for i, n in enumerate(names)],
-            *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"sum_{i}_{j}") for i in range(size) for j in range(i + 1)],
-        )
-        for i in range(size):
-            bulk = bulk.withColumn(f"center_{i}", F.col(f"sum_{i}") / F.col("n"))
-        for i in range(size):
-            for j in range(i + 1):
-                cov = F.col(f"sum_{i}_{j}") / F.col("n") - F.col(f"center_{i}") * F.col(f"center_{j}")
-                bulk = bulk.withColumn(f"cov_{i}_{j}", scale * cov + (SPREAD**2 if i == j else 0))
-        fits = written(with_cholesky(bulk, size), "fits")
-    return fits
+    mean = lambda i: F.col(f"sum_{i}") / F.col("n")
+    cov = lambda i, j: scale * (F.col(f"sum_{i}_{j}") / F.col("n") - mean(i) * mean(j)) + (SPREAD**2 if i == j else 0)
+    fitted = with_cholesky(bulk.select(
+        *keys, "peers", "before", *[mean(i).alias(f"center_{i}") for i in range(size)],
+        *[cov(i, j).alias(f"cov_{i}_{j}") for i, j in triangle(size)],
+    ), size)
+    return fitted.withColumn("determinant", sum((2 * F.log(f"chol_{i}_{i}") for i in range(size)), F.lit(0.0)))
+
+
+def robust_fits(vectors: DataFrame, names: list[str], share: float = 0.75, draws: int = 4) -> DataFrame:
+    """Minimum covariance determinant estimate of each group (``lang``, ``source``).
+
+    ``vectors`` are the different statistic vectors of a group with their number ``n``. From
+    several starts, the ``share`` of rows nearest to the current estimate gives the next one,
+    until no determinant falls any more; the smallest one wins. A least spread is added to
+    every covariance, so groups of equal rows have an estimate too. Sums are of whole numbers,
+    so a rerun gives the same fit. One task orders the vectors of a group: their number is
+    bounded by the steps of the statistics, and does not grow with that of its documents.
+    """
+    fits = written(with_cholesky(starting_fits(vectors, names, draws), len(names)), "starts")
+    while True:
+        fits = written(concentrate(vectors, fits, names, share), "fits")
+        if fits.where("determinant < before - 1e-9").isEmpty():
+            break
+    fit = F.struct("peers", *[c for c in fits.columns if c.startswith(("center_", "cov_"))])
+    return fits.groupBy("lang", "source").agg(F.min_by(fit, F.struct("determinant", "start")).alias("fit"))
 
 
 def wider_groups() -> Column:
@@ -172,45 +201,72 @@ def wider_groups() -> Column:
     return F.explode(F.array(*[F.struct(F.lit(i).alias("level"), part(a, "lang"), part(b, "source")) for i, (a, b) in enumerate(levels)]))
 
 
-def choose_fits(groups: DataFrame, fits: DataFrame, min_peers: int) -> DataFrame:
-    """For each group the fit (``_fit``) of the narrowest level that has ``min_peers`` documents."""
-    wider = groups.select(F.struct("lang", "source").alias("_group"), wider_groups().alias("w"))
-    fits = fits.select("lang", "source", "peers", F.struct(*fits.columns[2:]).alias("fit"))
-    found = wider.join(fits, (wider["w.lang"] == fits["lang"]) & (wider["w.source"] == fits["source"]))
-    return found.where((F.col("peers") >= min_peers) | (F.col("w.level") == 2)).groupBy("_group").agg(F.min_by("fit", "w.level").alias("_fit"))
-
-
-def judge_quality(docs: DataFrame, certainty: float = 0.9999, min_peers: int = 25) -> DataFrame:
+def mixed(own: str, wider: str, size: int, prior: int) -> Column:
+    """Centre and covariance of the rows of fit ``own`` together with ``prior`` rows that follow ``wider``."""
+    share = F.col(f"{own}.peers") / (F.col(f"{own}.peers") + prior)
+    mix = lambda name: share * F.col(f"{own}.{name}") + (1 - share) * F.col(f"{wider}.{name}")
+    apart = lambda i: F.col(f"{own}.center_{i}") - F.col(f"{wider}.center_{i}")
+    both = F.struct(
+        F.col(f"{own}.peers").alias("peers"), *[mix(f"center_{i}").alias(f"center_{i}") for i in range(size)],
+        *[(mix(f"cov_{i}_{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"cov_{i}_{j}") for i, j in triangle(size)],
+    )
+    return F.when(F.col(own).isNull(), F.col(wider)).otherwise(both)
+
+
+def blend_fits(groups: DataFrame, fits: DataFrame, size: int, prior: int) -> DataFrame:
+    """For each group its fit, blended with those of its language and of all documents."""
+    wider = groups.select("lang", "source", wider_groups().alias("w")).select("lang", "source", "w.level", F.col("w.lang").alias("l"), F.col("w.source").alias("s"))
+    found = wider.join(fits.select(F.col("lang").alias("l"), F.col("source").alias("s"), "fit"), ["l", "s"])
+    levels = [F.first(F.when(F.col("level") == i, F.col("fit")), ignorenulls=True).alias(name) for i, name in enumerate(["own", "by_lang", "overall"])]
+    blended = found.groupBy("lang", "source").agg(*levels)
+    blended = blended.withColumn("by_lang", mixed("by_lang", "overall", size, prior)).withColumn("own", mixed("own", "by_lang", size, prior))
+    return with_cholesky(blended.select("lang", "source", "own.*"), size)
+
+
+def countable(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` as the struct ``row``, beside the counts and the group of each document."""
+    group = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")).alias(c)
+    row = F.struct(*[F.col(f"`{c}`") for c in kept])
+    return docs.select(row.alias("row"), text_counts(F.col("text")).alias("counts"), group("lang"), group("source"))
+
+
+def judge_counts(counted: DataFrame, certainty: float, prior: int) -> DataFrame:
+    """``row`` and ``quality`` for each row of countable."""
+    counted = written(counted, "text-counts")
+    counts, size = F.col("counts"), len(STATISTICS)
+    statistics = transformed(counts)
+    good = counted.where(~base_failed(counts)).select("lang", "source", *[c.alias(n) for n, c in statistics.items()])
+    good = good.groupBy("lang", "source", *STATISTICS).agg(F.count(F.lit(1)).alias("n"))
+    good = good.select(wider_groups().alias("w"), *STATISTICS, "n").groupBy("w.lang", "w.source", *STATISTICS).agg(F.sum("n").alias("n"))
+    fits = robust_fits(written(good, "statistics"), STATISTICS)
+    fits = written(blend_fits(counted.select("lang", "source").distinct(), fits, size, prior), "blended-fits")
+    judged = counted.join(fits, ["lang", "source"], "left").select("row", "counts", squared_distance(list(statistics.values())).alias("distance"))
+    outlier = F.coalesce(F.col("distance") > chi_square_quantile(certainty, size), F.lit(False))
+    return judged.select("row", F.struct(
+        "counts.*", base_failed(counts).alias("base_failed"), "distance", (~base_failed(counts) & ~outlier).alias("kept")
+    ).alias("quality"))
+
+
+def judge_quality(docs: DataFrame, certainty: float = CERTAINTY, prior: int = PRIOR) -> DataFrame:
     """Add the struct column ``quality`` to documents (``text``, ``lang``, ``source`` and any others).
 
     It holds the counts of text_counts, ``base_failed``, ``distance`` (squared, from the
     bulk of the document's peers) and ``kept``. Documents that fail the base
     rules take no part in the estimates. A document is rejected as an outlier if one that
     follows the bulk's distribution would lie nearer with probability ``certainty``. Its peers
-    are those of its language and source, or if these are fewer than ``min_peers``, those of
-    its language, or else all documents. NULL languages and sources form groups of their own. An input column named ``quality`` is replaced.
+    are those of its language and source, with ``prior`` more documents like those of its
+    language, and these likewise with ``prior`` like all documents. NULL languages and sources
+    form groups of their own. An input column named ``quality`` is replaced.
     """
-    group = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
-    counted = written(docs.withColumn("quality", text_counts(F.col("text"))), "text-counts")
-    counts = F.col("quality")
-    good = counted.where(~base_failed(counts)).select(
-        group("lang").alias("lang"), group("source").alias("source"),
-        *[c.alias(n) for n, c in transformed(counts).items()],
-    )
-    good = good.select(wider_groups().alias("w"), *STATISTICS).select("w.lang", "w.source", *STATISTICS)
-    groups = counted.select(group("lang").alias("lang"), group("source").alias("source")).distinct()
-    fits = choose_fits(groups, robust_fits(written(good, "statistics"), STATISTICS), min_peers)
-    judged = counted.withColumn("_group", F.struct(group("lang").alias("lang"), group("source").alias("source")))
-    distance = squared_distance(list(transformed(counts).values()), "_fit.")
-    outlier = distance > chi_square_quantile(certainty, len(STATISTICS))
-    kept = ~base_failed(counts) & ~F.coalesce(outlier, F.lit(False))
-    return judged.join(fits, "_group", "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != "quality"],
-        F.struct("quality.*", base_failed(counts).alias("base_failed"), distance.alias("distance"), kept.alias("kept")).alias("quality"),
-    )
+    return judge_counts(countable(docs, [c for c in docs.columns if c != "quality"]), certainty, prior).select("row.*", "quality")
+
+
+def keep_good(docs: DataFrame, certainty: float = CERTAINTY, prior: int = PRIOR) -> DataFrame:
+    """The documents that judge_quality keeps, with all their columns as they are."""
+    return judge_counts(countable(docs, docs.columns), certainty, prior).where("quality.kept").select("row.*")
 
 
 def report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
-    judged = judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
-    return judged.select("doc_id", "quality.*").drop("n_lines")
+    judged = judge_counts(countable(read_table(spark, tables_dir, "documents"), ["doc_id"]), CERTAINTY, PRIOR)
+    return judged.select("row.doc_id", "quality.*").drop("n_lines")

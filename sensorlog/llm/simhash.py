@@ -156,5 +156,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Documents without an id cannot be told apart: all stay if one of them stands for a group.
     """
     groups = near_duplicates(docs)
-    first = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")), "kept-documents")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    first = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")), "kept-documents")
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")

@@ -6,11 +6,14 @@ surrogates, so a text still says who is who. Surrogates depend on a secret key.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .expressions import let
+from .expressions import free_name, let
 from .staging import written
 
 # Titles by the gender they tell.
@@ -183,23 +186,32 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     segments = split_entities(F.col("text"))
     entity = F.struct(F.col("s.kind").alias("kind"), same_entity(F.col("s.kind"), F.col("s.text")).alias("entity"))
     has_any = F.when(F.col("text").rlike(HINT), F.col("text").rlike(ANY)).otherwise(False)
-    held = docs.where(has_any).select(F.xxhash64("text").alias("_text"), F.explode(segments).alias("s")).where("s.kind IS NOT NULL")
-    held = written(held.select("_text", entity.alias("e")).select("_text", "e.*").distinct(), "entities")
+    held = docs.where(has_any).select(F.xxhash64("text").alias("hash"), F.explode(segments).alias("s")).where("s.kind IS NOT NULL")
+    held = written(held.select("hash", entity.alias("e")).select("hash", "e.*").distinct(), "entities")
     moved = settle_collisions(held.select("kind", "entity").distinct(), key)
-    by_text = held.join(moved, ["kind", "entity"]).groupBy("_text").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "entity"), "attempt"))).alias("_attempts")
+    by_text = held.join(moved, ["kind", "entity"]).groupBy("hash").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "entity"), "attempt"))).alias("attempts")
     )
-    attempts = written(by_text, "attempts")
+    hashed, tries = free_name(docs, "hash"), free_name(docs, "attempts")
+    attempts = written(by_text, "attempts").toDF(hashed, tries)
 
     def replaced(s: Column) -> Column:
-        attempt = F.coalesce(F.col("_attempts")[F.concat_ws(":", s["kind"], same_entity(s["kind"], s["text"]))], F.lit(0))
+        attempt = F.coalesce(F.col(tries)[F.concat_ws(":", s["kind"], same_entity(s["kind"], s["text"]))], F.lit(0))
         return surrogate(s["kind"], s["text"], key, attempt)
 
     text = F.when(has_any, F.array_join(F.transform(segments, replaced), "")).otherwise(F.col("text"))
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(attempts, "_text", "left")
+    joined = docs.withColumn(hashed, F.xxhash64("text")).join(attempts, hashed, "left")
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def pseudonymize_documents(spark: SparkSession, tables_dir: str, key: str = "sensorlog") -> DataFrame:
+def secret_key() -> str:
+    """The key in SURROGATE_KEY, for surrogates that stay the same from run to run.
+
+    Without it each run draws its own key, so nobody can recompute its surrogates.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced."""
-    return replace_entities(read_table(spark, tables_dir, "documents"), key)
+    return replace_entities(read_table(spark, tables_dir, "documents"), secret_key())
