@@ -52,25 +52,17 @@ def pivot_stations(rollup_df: DataFrame, stations: list[str] | None = None) -> D
     stations (a bounded list, collected once).
     """
     long_df = rollup_df.where(F.col("station").isNotNull())
+    metrics = [c for c in METRIC_NAMES if c in long_df.columns]
+    # Rows without a value fill no cell, so leaving them out drops exactly the all-NULL buckets.
+    filled = long_df.where(F.coalesce(*metrics).isNotNull())
     if stations is None:
         stations = sorted(r["station"] for r in long_df.select("station").distinct().collect())
-    metrics = [c for c in METRIC_NAMES if c in long_df.columns]
-    wide = long_df.groupBy("timestamp").pivot("station", stations).agg(
-        *[F.avg(c).alias(c) for c in metrics]
-    )
-    names = []
-    for m in metrics:
-        for s in stations:
-            src = f"{s}_{m}" if len(metrics) > 1 else s
-            names.append(F.col(f"`{src}`").alias(f"{s}_{m}"))
-    wide = wide.select("timestamp", *names)
-    cells = [F.col(f"`{s}_{m}`").isNotNull() for m in metrics for s in stations]
-    if cells:
-        keep = cells[0]
-        for c in cells[1:]:
-            keep = keep | c
-        wide = wide.where(keep)
-    return wide.orderBy("timestamp")
+    else:
+        filled = filled.where(F.col("station").isin(stations))
+    wide = filled.groupBy("timestamp").pivot("station", stations).agg(*[F.avg(c).alias(c) for c in metrics])
+    by_station = [f"{s}_{m}" for s in stations for m in metrics]
+    by_metric = [f"`{s}_{m}`" for m in metrics for s in stations]
+    return wide.toDF("timestamp", *by_station).select("timestamp", *by_metric).orderBy("timestamp")
 
 
 def select_metric(wide_df: DataFrame, metric_name: str) -> DataFrame:

@@ -301,3 +301,19 @@ def test_repeated_load_rewrites_nothing(spark):
     assert first["touched_days"] == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
     again = load_plans.load_landing(spark, path, lines_df(spark, WALK_LINES), q)
     assert again["touched_days"] == []
+
+
+def test_pivot_of_a_large_fleet(spark):
+    """One column per station and metric, however many stations report; made-up readings."""
+    n = 400
+    df = spark.range(n).select(
+        F.lit(T(2024, 3, 2)).cast("timestamp_ntz").alias("timestamp"), F.format_string("wx_%04d", "id").alias("station"),
+        F.when(F.col("id") > 0, F.col("id").cast("double")).alias("temperature"),
+        *[F.lit(None).cast("double").alias(m) for m in ("wind_speed", "wind_direction", "lux", "rain_inches")],
+    )
+    silent = df.where("station = 'wx_0000'").withColumn("timestamp", F.lit(T(2024, 3, 3)).cast("timestamp_ntz"))
+    wide = reshape.pivot_stations(df.unionByName(silent))
+    assert wide.columns[1:3] == ["wx_0000_temperature", "wx_0001_temperature"] and len(wide.columns) == 1 + 5 * n
+    rows = wide.collect()
+    assert len(rows) == 1  # the bucket without any value is dropped
+    assert list(rows[0])[1:] == [None, *map(float, range(1, n)), *[None] * (4 * n)]
