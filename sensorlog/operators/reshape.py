@@ -72,7 +72,7 @@ def select_metric(wide_df: DataFrame, metric_name: str) -> DataFrame:
     """
     suffix = f"_{metric_name}"
     cols = [c for c in wide_df.columns if c != "timestamp" and c.endswith(suffix)]
-    return wide_df.select("timestamp", *[F.col(f"`{c}`") for c in cols])
+    return wide_df.select("timestamp", *[f"`{c}`" for c in cols])
 
 
 def wide_series(series_df: DataFrame, metric_name: str, stations: list[str] | None = None) -> DataFrame:

@@ -317,3 +317,5 @@ def test_pivot_of_a_large_fleet(spark):
     rows = wide.collect()
     assert len(rows) == 1  # the bucket without any value is dropped
     assert list(rows[0])[1:] == [None, *map(float, range(1, n)), *[None] * (4 * n)]
+    chosen = reshape.select_metric(wide, "temperature")
+    assert chosen.columns == wide.columns[: 1 + n] and list(chosen.first())[1:] == list(rows[0])[1 : 1 + n]
