@@ -70,7 +70,7 @@ def ingest_stream(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = parse.classify_lines(parse.scan_ndjson(batch, root)).persist()
+        classified = parse.lines_to_load(parse.scan_ndjson(batch, root)).persist()
         rejects = classified.where(~F.col("status").isin("ok", "blank")).select(
             "path", "line_no", "line", F.col("status").alias("reason")
         )

@@ -319,3 +319,17 @@ def test_pivot_of_a_large_fleet(spark):
     assert list(rows[0])[1:] == [None, *map(float, range(1, n)), *[None] * (4 * n)]
     chosen = reshape.select_metric(wide, "temperature")
     assert chosen.columns == wide.columns[: 1 + n] and list(chosen.first())[1:] == list(rows[0])[1 : 1 + n]
+
+
+def test_lines_to_load_are_spread_and_kept_once(spark):
+    """A table whose text all lies in one of many splits is dealt out; each text is held once."""
+    rows = lines_df(spark, WALK_LINES * 20).withColumn("line_no", F.monotonically_increasing_id().cast("int"))
+    uneven = rows.repartition(8, F.lit(0))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = parse.lines_to_load(parse.scan_ndjson(uneven))
+        found = kept.select("status", "line", "trimmed", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 20 * len(WALK_LINES) and len({r.task for r in found}) > 1
+    assert all((r.line is None) == (r.status == "ok") and (r.trimmed is None) != (r.status == "ok") for r in found)
