@@ -11,7 +11,7 @@ from sensorlog.operators import dedup, merge, parse, reshape, sync, timeseries
 from sensorlog.plans import load as load_plans
 from sensorlog.schema import LANDED_LINES_SCHEMA, READING_SCHEMA, TABLE_SCHEMA
 from sensorlog.session import scratch_path
-from sensorlog.sources import listings, store
+from sensorlog.sources import landing, listings, store
 
 T = dt.datetime
 
@@ -333,3 +333,19 @@ def test_lines_to_load_are_spread_and_kept_once(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found) == 20 * len(WALK_LINES) and len({r.task for r in found}) > 1
     assert all((r.line is None) == (r.status == "ok") and (r.trimmed is None) != (r.status == "ok") for r in found)
+
+
+def test_lines_to_land_are_selected_once(spark):
+    """Numbering the lines of a chunk does not run their selection again; made-up lines."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def selected(line):
+        seen.add(1)
+        return True
+
+    lines = spark.createDataFrame([("wx_a", "1.txt", i, f"line {i}") for i in (1, 2, 3)], "station string, file_name string, line_no int, line string")
+    prior = spark.createDataFrame([("/landing/wx_a/1.txt", 7), ("/landing/wx_b/1.txt", 9)], "path string, last_line_no int")
+    rows = landing.chunk_rows(lines.where(selected("line")), prior, T(2024, 3, 2)).collect()
+    assert sorted((r.line_no, r.line) for r in rows) == [(8, "line 1"), (9, "line 2"), (10, "line 3")]
+    assert seen.value == 3
