@@ -349,3 +349,16 @@ def test_lines_to_land_are_selected_once(spark):
     rows = landing.chunk_rows(lines.where(selected("line")), prior, T(2024, 3, 2)).collect()
     assert sorted((r.line_no, r.line) for r in rows) == [(8, "line 1"), (9, "line 2"), (10, "line 3")]
     assert seen.value == 3
+
+
+def test_hold_back_moves_no_bodies(spark, capsys):
+    """Whether a download failed is settled before downloads are compared; made-up downloads."""
+    fetches = spark.createDataFrame(
+        [("a/1", T(2024, 3, 2), 200, "x"), ("a/2", T(2024, 3, 2), 200, None), ("a/3", T(2024, 3, 2), 200, "x"), ("b/1", T(2024, 3, 2), None, "x")],
+        "file_url string, fetched_at timestamp_ntz, status int, body string",
+    )
+    plan = spark.createDataFrame([(u[0], u[2], u) for u in ("a/1", "a/2", "a/3", "b/1", "c/1")], "station string, file_name string, file_url string")
+    kept = sync.hold_back_after_failures(plan, fetches)
+    assert [r.file_url for r in kept.collect()] == ["a/1"]
+    kept.explain()
+    assert "first(body" not in capsys.readouterr().out
