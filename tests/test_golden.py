@@ -323,7 +323,7 @@ def test_pivot_of_a_large_fleet(spark):
 
 def test_lines_to_load_are_spread_and_kept_once(spark):
     """A table whose text all lies in one of many splits is dealt out; each text is held once."""
-    rows = lines_df(spark, WALK_LINES * 20).withColumn("line_no", F.monotonically_increasing_id().cast("int"))
+    rows = lines_df(spark, WALK_LINES * 20).withColumn("line_no", (F.monotonically_increasing_id() % 1009).cast("int"))
     uneven = rows.repartition(8, F.lit(0))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
