@@ -155,6 +155,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without an id cannot be told apart: all stay if one of them stands for a group.
     """
-    groups = near_duplicates(docs)
-    first = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")), "kept-documents")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    # Only ids are grouped. Those to drop are few as a rule, so that the texts can stay where they are.
+    stands = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = near_duplicates(docs).groupBy("doc_id").agg(stands.alias("stands"))
+    dropped = written(groups.where("NOT stands").select(F.col("doc_id").alias("dropped")), "dropped-documents")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped"]), "left_anti")

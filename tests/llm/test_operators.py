@@ -68,6 +68,22 @@ def test_simhash_groups_equal_brute_force(spark, docs, texts):
     assert simhash.near_duplicates(empty_like(spark, docs)).count() == 0
 
 
+def test_texts_stay_in_place_while_few_are_dropped(spark):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.random()) for _ in range(20)) for _ in range(4000)]
+    docs = spark.createDataFrame([*enumerate([*texts, *texts[:5]]), (None, "no id"), (None, "none either")], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4096")  # less than the ids of all documents take
+    try:
+        kept = simhash.keep_one_of_each(docs)
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        ids = [r.doc_id for r in kept.collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(i for i in ids if i is not None) == list(range(4000)) and ids.count(None) == 2
+
+
 def test_tiles_find_pairs_with_the_top_bit(spark):
     near = spark.createDataFrame([(-1,), (0x7FFFFFFFFFFFFFFF,), (0,)], "fingerprint long")
     links = simhash.link_fingerprints(near).collect()
