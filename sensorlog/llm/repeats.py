@@ -29,6 +29,7 @@ NARROWER = 4  # part of the places for these bytes in a string that is left when
 GROUP_BYTES = 1 << 16  # text that is merged in one group
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+RUN = pa.struct([("low", pa.int64()), ("high", pa.int64())])
 
 
 def gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
@@ -116,29 +117,46 @@ def merge_groups(strings: DataFrame, groups: int, width: int) -> DataFrame:
     return strings.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInArrow(merge, "key long, body long, low long, high long")
 
 
+def fold_stretches(cut: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, list[tuple[int, int]]]:
+    """The different stretches of a text, how often each occurs there, and the places of those that occur again."""
+    starts, places, _, bodies, _ = cut
+    _, firsts, which, found = np.unique(bodies, return_index=True, return_inverse=True, return_counts=True)
+    many = found[which] > 1
+    again = merge_spans(list(zip(starts[many].tolist(), (starts + places)[many].tolist())))
+    return [c[firsts] for c in cut], found, again
+
+
 def cut_again(strings: DataFrame, width: int, gram: int) -> DataFrame:
     """Stretches of ``strings`` by the least hash of ``gram`` bytes.
 
     ``whose`` and ``start`` tell where a stretch lies. It has its ``bytes`` unless it is a
-    single string of ``width`` bytes, which its two hashes identify.
+    single string of ``width`` bytes, which its two hashes identify. A stretch that occurs
+    again in its string, as in a line said over and over, is one row with more ``copies``. All
+    its places are repeated, and one row of the string has them in ``again`` (``low``, ``high``).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 100):
                 part = batch.slice(low, 100)
                 texts = part["bytes"].to_pylist()
-                cuts = [cut_stretches(t, width, gram) for t in texts]
+                cuts, found, again = zip(*[fold_stretches(cut_stretches(t, width, gram)) for t in texts])
                 which = pa.array(np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts]))
                 starts, places, keys, bodies, times = [np.concatenate([c[i] for c in cuts]) for i in range(5)]
+                copies = part["copies"].to_numpy().repeat([len(c[0]) for c in cuts]) * np.concatenate(found)
+                runs = [None] * len(starts)
+                for a, at in zip(again, np.cumsum([0, *[len(c[0]) for c in cuts]]).tolist()):
+                    if a:
+                        runs[at] = [{"low": x, "high": y} for x, y in a]
                 data = [None] * len(starts) if gram == width else [
                     t[a:a + n + width - 1] for t, c in zip(texts, cuts) for a, n in zip(c[0].tolist(), c[1].tolist())
                 ]
                 whose = pa.StructArray.from_arrays([part["key"].take(which), part["body"].take(which)], ["key", "body"])
-                columns = [whose, part["copies"].take(which), *map(pa.array, (starts, places, keys, bodies, times)), pa.array(data, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["whose", "copies", "start", "places", "key", "body", "times", "bytes"])
+                columns = [whose, *map(pa.array, (copies, starts, places, keys, bodies, times)), pa.array(data, pa.binary()), pa.array(runs, pa.list_(RUN))]
+                yield pa.RecordBatch.from_arrays(columns, ["whose", "copies", "start", "places", "key", "body", "times", "bytes", "again"])
 
     return strings.select("key", "body", "copies", "bytes").mapInArrow(
-        run, "whose struct<key:long,body:long>, copies long, start long, places long, key long, body long, times long, bytes binary"
+        run, "whose struct<key:long,body:long>, copies long, start long, places long, key long, body long, times long, bytes binary, "
+        "again array<struct<low:long,high:long>>"
     )
 
 
@@ -166,7 +184,7 @@ def search_strings(strings: DataFrame, width: int, gram: int = GRAM) -> DataFram
         shared = written(find_shared(counted, width), "shared-parts")
         found = shared.where("whole").select("key", "body", *whole).union(search_strings(shared.where("NOT whole"), width, gram))
     found = parts.join(found, ["key", "body"]).select("whose.*", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
-    return runs.union(found)
+    return runs.union(found).union(parts.select("whose", F.explode("again").alias("again")).select("whose.*", "again.*"))
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:

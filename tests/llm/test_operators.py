@@ -149,6 +149,20 @@ def test_surroundings_of_a_common_line_are_searched_in_bounded_groups(spark, mon
     assert 0 < max(sizes.value) < 8 * repeats.GROUP_BYTES
 
 
+def test_a_line_said_over_and_over_is_filed_once(spark, monkeypatch):
+    # Made-up texts that go on with one short line, each for another while.
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    texts = [noise(100) + "So it is. " * rng.randint(100, 200) + noise(100) for _ in range(60)]
+    strings = spark.createDataFrame([(1, i, 1, bytearray(t.encode())) for i, t in enumerate(texts)], "key long, body long, copies long, bytes binary")
+    for gram in (198, 200):
+        assert repeats.cut_again(strings, 200, gram).count() < 250 * len(texts)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1 << 13)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert got == without_repeats(dict(enumerate(texts)))
+
+
 class Longest(AccumulatorParam):
     """Gathers the largest number of each task."""
 
