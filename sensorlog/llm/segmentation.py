@@ -99,21 +99,32 @@ def encoded(code: int) -> bytes:
     return chr(code).encode("utf-8", "surrogatepass")
 
 
+def append(array: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` after its first ``size`` items, and room for as many again if it was full."""
+    end = size + len(values)
+    if end > len(array):
+        array = np.concatenate([array[:size], np.zeros(max(end, 2 * len(array)) - size, array.dtype)])
+    array[size:end] = values
+    return array
+
+
 class Stretches:
     """All ways to cut some stretches of text into pieces, with their probabilities.
 
     ``places`` has the first node of each stretch. Edges are arrays: ``first`` is the first edge
     of each node, and ``reach`` the probability of its edges up to this one, so a random number
-    picks the first edge that reaches it.
+    picks the first edge that reaches it. The arrays have room behind the ``nodes`` and ``edges``
+    in use, so new stretches do not copy the old ones.
     """
 
     def __init__(self):
         self.places: dict[str, int] = {}
+        self.nodes = self.edges = 0
         self.first = np.zeros(1, np.int64)
         self.reach, self.chance, self.piece, self.target, self.start = [np.empty(0, t) for t in (float, float, np.int32, np.int64, np.int64)]
 
     def add(self, vocabulary: Vocabulary, stretches: list[str]) -> None:
-        nodes, edges = len(self.first) - 1, len(self.start)
+        nodes, edges = self.nodes, self.edges
         at = nodes
         for stretch in stretches:
             self.places[stretch] = at
@@ -121,11 +132,12 @@ class Stretches:
         first, reach, chance, piece, target, start = build_edges(
             vocabulary, "\0".join([*stretches, ""]), np.array(list(map(len, stretches)), np.int64)
         )
-        self.first = np.concatenate([self.first[:-1], first + edges])
-        self.reach, self.chance = np.concatenate([self.reach, reach]), np.concatenate([self.chance, chance])
-        self.piece = np.concatenate([self.piece, piece])
-        self.target = np.concatenate([self.target, np.where(target >= 0, target + nodes, -1)])
-        self.start = np.concatenate([self.start, start + nodes])
+        self.first = append(self.first, nodes, first + edges)
+        self.reach, self.chance = append(self.reach, edges, reach), append(self.chance, edges, chance)
+        self.piece = append(self.piece, edges, piece)
+        self.target = append(self.target, edges, np.where(target >= 0, target + nodes, -1))
+        self.start = append(self.start, edges, start + nodes)
+        self.nodes, self.edges = at, edges + len(start)
 
 
 class Lattice:
@@ -139,7 +151,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str]):
         rows = [vocabulary.stretches(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(vocabulary.known.first) > KNOWN_CHARACTERS:
+        if vocabulary.known.nodes >= KNOWN_CHARACTERS:
             vocabulary.known = Stretches()
         known = vocabulary.known
         new = set(itertools.chain.from_iterable(rows)).difference(known.places)

@@ -359,6 +359,16 @@ def test_segmented_documents_hold_pieces_that_decode(spark, tmp_path):
         assert r.round_trip or r.doc_id == 5  # the sign for a space decodes to a space
 
 
+def test_new_stretches_do_not_copy_known_ones():
+    vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    known, moves = segmentation.Stretches(), 0
+    for i in range(200):
+        edges = known.start
+        known.add(vocabulary, [f"rain{i}"])
+        moves += not np.shares_memory(edges, known.start)
+    assert moves < 15
+
+
 def test_samples_follow_the_probabilities_without_replacement():
     vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
     lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"] * 4000), Counter(), Counter(), {}
