@@ -6,16 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .expressions import free_name
 from .fm_index import FMIndex
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20  # benchmark text searched for in one pass over the documents
 SHARD_WORDS = 1 << 20  # indexed words of a shard of documents, but for a longer document
+LEAKS = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
 
 # Words are runs of digits, letters a to z and all characters beyond ASCII. In UTF-8 those
 # are bytes; every other byte becomes a space and A-Z become a-z.
@@ -114,43 +115,46 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, n
     An input column of that name is replaced.
 
     Documents are indexed in shards as they are read, and all phrases of a block of the
-    benchmark are searched for at once. A benchmark beyond one block takes a pass for each.
+    benchmark are searched for at once. A benchmark beyond one block takes a search for each.
     """
-    kind = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
-    empty = F.lit(None).cast(kind)
-    found = docs.withColumn(name, empty)
-    schema = found.schema
-    for items in benchmark_blocks(benchmark):
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
+    found = docs.withColumn(name, F.lit(None).cast(LEAKS))
+    blocks = broadcast_phrases(docs.sparkSession, benchmark, window)
 
-        def run(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield add_leaks(batch, phrases.value, name)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(name)
+            leaks = pa.array(find_leaks(batch["text"], blocks), batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), leaks)
+
+    return found.mapInArrow(run, found.schema)
 
-        found = found.mapInArrow(run, schema)
-    return found
 
+def broadcast_phrases(spark: SparkSession, benchmark: DataFrame, window: int) -> list[Broadcast]:
+    return [spark.sparkContext.broadcast(Phrases(items, window)) for items in benchmark_blocks(benchmark)]
 
-def add_leaks(batch: pa.RecordBatch, phrases: Phrases, name: str) -> pa.RecordBatch:
-    """Search a batch shard by shard, and join the spans and items with those already in column ``name``."""
+
+def search_texts(texts: pa.Array, phrases: Phrases) -> list[tuple[int, tuple[list[tuple[int, int]], set[str]]]]:
+    """Search texts shard by shard: for each its number of words, with the merged spans and the items found."""
     rows, shard, size = [], [], 0
     number = phrases.numbers.get
-    for text in batch["text"]:
+    for text in texts:
         words = split_words(text.as_py())
         shard.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
         size += len(words)
         if size >= SHARD_WORDS:
             rows += zip(map(len, shard), phrases.search(shard))
             shard, size = [], 0
-    rows += zip(map(len, shard), phrases.search(shard))
-    at = batch.schema.get_field_index(name)
+    return rows + list(zip(map(len, shard), phrases.search(shard)))
+
+
+def find_leaks(texts: pa.Array, blocks: list[Broadcast]) -> list[dict]:
+    """What texts share with any block of the benchmark, joined for each text."""
     leaks = []
-    for (words, (spans, items)), old in zip(rows, batch[at].to_pylist()):
-        if old:
-            spans = merge_spans(spans + [(s["start"], s["end"]) for s in old["spans"]])
-            items = items | set(old["items"])
-        leaks.append({"n_words": words, "spans": [{"start": a, "end": b} for a, b in spans], "items": sorted(items)})
-    return batch.set_column(at, batch.schema.field(at), pa.array(leaks, batch.schema.field(at).type))
+    for found in zip(*[search_texts(texts, phrases.value) for phrases in blocks]):
+        spans = merge_spans([span for _, (spans, _) in found for span in spans])
+        items = set().union(*[items for _, (_, items) in found])
+        leaks.append({"n_words": found[0][0], "spans": [{"start": a, "end": b} for a, b in spans], "items": sorted(items)})
+    return leaks
 
 
 def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -167,20 +171,22 @@ def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Documents without the passages they share with the benchmark; other columns stay."""
-    leaks = free_name(docs, "leaks")
-    found = find_passages(docs, benchmark, window, leaks)
+    """Documents without the passages they share with the benchmark; other columns stay.
+
+    A text is searched and cut by the same Python process, so an executor holds it once.
+    """
+    blocks = broadcast_phrases(docs.sparkSession, benchmark, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
             texts = [
                 remove_spans(text.as_py(), [(s["start"], s["end"]) for s in leak["spans"]]) if leak["spans"] else text.as_py()
-                for text, leak in zip(batch["text"], batch[leaks].to_pylist())
+                for text, leak in zip(batch["text"], find_leaks(batch["text"], blocks))
             ]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([leaks])
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return found.mapInArrow(run, found.drop(leaks).schema)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def report_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -19,7 +20,7 @@ from sensorlog.llm import (
     bwt, components, decontamination, fm_index, quality, repeats, segmentation, sharding, simhash, surrogates, token_counts,
     url_filters, warc,
 )
-from sensorlog.session import scratch_path
+from sensorlog.session import configure, scratch_path
 
 WORDS = ["the", "of", "Sun", "über", "a1", "rain.", "wind", "Ärger"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words long"
@@ -207,6 +208,19 @@ def test_benchmark_passages_are_found_and_removed(spark):
     assert cut == {1: "Before. ! After", 2: "a  here", 3: None, 4: "one two three four five six seven eight nine", 5: ""}
 
 
+def test_texts_reach_python_once_and_in_small_batches(spark):
+    bench = spark.createDataFrame([(1, "word " * 12)], "item_id long, text string")
+    long = configure(spark).range(0, 4000, 1, 1).selectExpr("id doc_id", "repeat('x', 10000) text")
+    plan = decontamination.remove_passages(long, bench)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r.size for r in long.mapInArrow(sizes, "size long").collect()) < 12 << 20
+
+
 def test_token_totals_follow_changes(spark, docs, texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS)
     encode = token_counts.load_encoding(ranks).encode_ordinary
