@@ -125,19 +125,16 @@ class Stretches:
 
     def add(self, vocabulary: Vocabulary, stretches: list[str]) -> None:
         nodes, edges = self.nodes, self.edges
-        at = nodes
-        for stretch in stretches:
-            self.places[stretch] = at
-            at += len(stretch) + 1
-        first, reach, chance, piece, target, start = build_edges(
-            vocabulary, "\0".join([*stretches, ""]), np.array(list(map(len, stretches)), np.int64)
-        )
+        lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        ends = nodes + np.cumsum(lengths + 1)
+        self.places.update(zip(stretches, (ends - lengths - 1).tolist()))
+        first, reach, chance, piece, target, start = build_edges(vocabulary, "\0".join([*stretches, ""]), lengths)
         self.first = append(self.first, nodes, first + edges)
         self.reach, self.chance = append(self.reach, edges, reach), append(self.chance, edges, chance)
         self.piece = append(self.piece, edges, piece)
         self.target = append(self.target, edges, np.where(target >= 0, target + nodes, -1))
         self.start = append(self.start, edges, start + nodes)
-        self.nodes, self.edges = at, edges + len(start)
+        self.nodes, self.edges = int(ends[-1]), edges + len(start)
 
 
 class Lattice:
@@ -154,13 +151,15 @@ class Lattice:
         if vocabulary.known.nodes >= KNOWN_CHARACTERS:
             vocabulary.known = Stretches()
         known = vocabulary.known
-        new = set(itertools.chain.from_iterable(rows)).difference(known.places)
+        stretches = list(itertools.chain.from_iterable(rows))
+        # In the order of the texts, so that walks along a text find its edges near each other.
+        new = [s for s in dict.fromkeys(stretches) if s not in known.places]
         if new:
-            known.add(vocabulary, sorted(new))
+            known.add(vocabulary, new)
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         self.begin = np.cumsum(lengths) - lengths
         self.owner = np.repeat(np.arange(len(rows)), lengths)
-        self.starts = np.fromiter(map(known.places.__getitem__, itertools.chain.from_iterable(rows)), np.int64, int(lengths.sum()))
+        self.starts = np.fromiter(map(known.places.__getitem__, stretches), np.int64, len(stretches))
         self.first, self.reach, self.chance = known.first, known.reach, known.chance
         self.piece, self.target, self.start = known.piece, known.target, known.start
 
@@ -213,25 +212,23 @@ def build_edges(vocabulary: Vocabulary, joined: str, lengths: np.ndarray) -> tup
     ahead[:size][after == 0] = 1.0
     left = after[start]
     order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
-    bounds = np.flatnonzero(np.diff(left[order], prepend=0, append=-1))
-    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        edges = order[low:high]
-        here = start[edges]
-        begins = np.flatnonzero(np.diff(here, prepend=-1))
-        ways = chance[edges] * ahead[target[edges]]
-        total = np.add.reduceat(ways, begins)
-        chance[edges] = ways / np.repeat(total, np.diff(begins, append=len(edges)))
-        here = here[begins]
-        ahead[here] = total
-        for i in here[total < 1e-100].tolist():
+    left, here, target_here, weight = left[order], start[order], target[order], chance[order]
+    begins = np.flatnonzero(np.diff(here, prepend=-1))  # the first edge of each character
+    widths, here = np.diff(begins, append=len(order)), here[begins]
+    bounds = np.flatnonzero(np.diff(left[begins], prepend=0, append=-1))
+    edge_bounds = np.append(begins, len(order))[bounds]
+    for low, high, from_edge, to_edge in zip(bounds[:-1].tolist(), bounds[1:].tolist(), edge_bounds[:-1].tolist(), edge_bounds[1:].tolist()):
+        ways = weight[from_edge:to_edge]
+        ways *= ahead[target_here[from_edge:to_edge]]
+        total = np.add.reduceat(ways, begins[low:high] - from_edge)
+        ways /= np.repeat(total, widths[low:high])
+        ahead[here[low:high]] = total
+        for i in here[low:high][total < 1e-100].tolist():
             ahead[i:i + min(longest, int(after[i]) + 1)] /= ahead[i]
+    chance[order] = weight
 
-    reach, sums = np.empty(len(chance)), np.zeros(size)
-    at = np.flatnonzero(counts)
-    for rank in range(int(counts.max(initial=0))):
-        at = at[counts[at] > rank]
-        sums[at] += chance[first[at] + rank]
-        reach[first[at] + rank] = sums[at]
+    sums = np.cumsum(chance)
+    reach = sums - np.repeat(np.concatenate([[0.0], sums])[first[:-1]], counts)
     reach[first[1:][counts > 0] - 1] = 2.0  # out of reach of rounding
     return first, reach, chance, piece, np.where(after[target] > 0, target, -1), start
 

@@ -383,6 +383,15 @@ def test_new_stretches_do_not_copy_known_ones():
     assert moves < 15
 
 
+def test_edges_stand_in_the_order_of_the_text():
+    vocabulary = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    lattice = segmentation.Lattice(vocabulary, ["wind rain wind", "sun"])
+    wind, rain, again, sun = lattice.starts
+    assert wind == again < rain < sun
+    used = lattice.reach[:vocabulary.known.edges]
+    assert (used > 0).all() and (used[lattice.first[1:vocabulary.known.nodes + 1] - 1] == 2.0).all()
+
+
 def test_samples_follow_the_probabilities_without_replacement():
     vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
     lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"] * 4000), Counter(), Counter(), {}
