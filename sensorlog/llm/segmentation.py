@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +21,8 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 LATTICE_CHARACTERS = 200_000  # text that shares a lattice
 KNOWN_CHARACTERS = 500_000  # different stretches of text whose edges are kept for the next lattice
+SHARED_ENDING = 24  # characters of the longest endings that stretches share
+SCALE = 2.0**300  # brings sums back that get too small
 STEP = np.uint64(0x9E3779B97F4A7C15)  # between the states of a random sequence
 
 
@@ -38,9 +40,9 @@ class Vocabulary:
         pieces = [model.id_to_piece(i) for i in normal]
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.byte_weight = 1.0 / len(pieces)
-        known = re.escape("".join(sorted(set("".join(pieces)) - {SPACE})))
-        # Pieces reach neither over the start of a word nor over a character without a piece.
-        self.stretches = re.compile(f"{SPACE}+[{known}]*|[{known}]+|(?s:.)").findall
+        self.kinds = np.zeros(sys.maxunicode + 1, np.int8)  # of characters: 0 is in no piece, 2 is a space
+        self.kinds[list(map(ord, set("".join(pieces))))] = 1
+        self.kinds[ord(SPACE)] = 2
         steps: dict[int, int] = {}
         self.piece, self.weight = [-1], [0.0]
         for rank, (i, piece) in enumerate(zip(normal, pieces), 1):
@@ -61,6 +63,27 @@ class Vocabulary:
                 slot += 1
             self.keys[slot], self.next[slot] = key, steps[key]
 
+    def cut(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Cut ``texts`` where no piece can reach over: before a word, and around a character that is in no piece.
+
+        Returns the different stretches in the order of the texts, which of them each stretch
+        of the texts is, and how many stretches each text has.
+        """
+        texts = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        ends = np.cumsum([0, *map(len, texts)])
+        joined = "".join(texts)
+        codes = characters(joined)
+        kind = self.kinds[codes]
+        begins = np.ones(len(kind) + 1, bool)
+        begins[1:-1] = (kind[1:] > kind[:-1]) | (kind[1:] == 0)
+        begins[ends] = True
+        bounds = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(bounds * codes.itemsize), pa.py_buffer(codes)]
+        which = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode().indices.to_numpy()
+        new = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))  # numbers go up in the order of the texts
+        different = [joined[i:j] for i, j in zip(bounds[new].tolist(), bounds[new + 1].tolist())]
+        return different, which, np.diff(np.searchsorted(bounds, ends))
+
     def slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
@@ -68,8 +91,10 @@ class Vocabulary:
         """The node below each of ``nodes`` for its character, or 0 if there is none."""
         keys = (nodes << 21) + characters
         slots = self.slots(keys)
-        found = np.where(self.keys[slots] == keys, self.next[slots], 0)
-        left = np.flatnonzero((self.keys[slots] != keys) & (self.keys[slots] != -1))
+        here = self.keys[slots]
+        hit = here == keys
+        found = np.where(hit, self.next[slots], 0)
+        left = np.flatnonzero(~hit & (here != -1))
         while len(left):
             slots[left] += 1
             here = self.keys[slots[left]]
@@ -95,6 +120,10 @@ class Vocabulary:
         return out, places[ends]
 
 
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def encoded(code: int) -> bytes:
     return chr(code).encode("utf-8", "surrogatepass")
 
@@ -111,30 +140,35 @@ def append(array: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
 class Stretches:
     """All ways to cut some stretches of text into pieces, with their probabilities.
 
-    ``places`` has the first node of each stretch. Edges are arrays: ``first`` is the first edge
-    of each node, and ``reach`` the probability of its edges up to this one, so a random number
-    picks the first edge that reaches it. The arrays have room behind the ``nodes`` and ``edges``
-    in use, so new stretches do not copy the old ones.
+    ``places`` has the first node of each stretch. A node stands for a character and all that
+    follow it in its stretch, so stretches that are added together share those of equal endings.
+    Edges are arrays: ``first`` is the first edge of each node, and ``reach`` the probability of
+    its edges up to this one, so a random number picks the first edge that reaches it. The arrays
+    have room behind the ``nodes`` and ``edges`` in use, so new stretches do not copy the old ones.
     """
 
     def __init__(self):
         self.places: dict[str, int] = {}
-        self.nodes = self.edges = 0
+        self.characters = self.nodes = self.edges = 0
         self.first = np.zeros(1, np.int64)
         self.reach, self.chance, self.piece, self.target, self.start = [np.empty(0, t) for t in (float, float, np.int32, np.int64, np.int64)]
 
-    def add(self, vocabulary: Vocabulary, stretches: list[str]) -> None:
+    def add(self, vocabulary: Vocabulary, stretches: list[str]) -> np.ndarray:
+        """Add ``stretches``, none of which is here yet. Returns their first nodes."""
         nodes, edges = self.nodes, self.edges
         lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
-        ends = nodes + np.cumsum(lengths + 1)
-        self.places.update(zip(stretches, (ends - lengths - 1).tolist()))
-        first, reach, chance, piece, target, start = build_edges(vocabulary, "\0".join([*stretches, ""]), lengths)
+        text, after, bounds, starts = share_endings(characters("".join(stretches)).astype(np.int64), lengths)
+        starts += nodes
+        self.places.update(zip(stretches, starts.tolist()))
+        first, reach, chance, piece, target, start = build_edges(vocabulary, text, after, bounds)
         self.first = append(self.first, nodes, first + edges)
         self.reach, self.chance = append(self.reach, edges, reach), append(self.chance, edges, chance)
         self.piece = append(self.piece, edges, piece)
         self.target = append(self.target, edges, np.where(target >= 0, target + nodes, -1))
         self.start = append(self.start, edges, start + nodes)
-        self.nodes, self.edges = int(ends[-1]), edges + len(start)
+        self.characters += int(lengths.sum())
+        self.nodes, self.edges = nodes + len(text), edges + len(start)
+        return starts
 
 
 class Lattice:
@@ -147,97 +181,122 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str]):
-        rows = [vocabulary.stretches(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if vocabulary.known.nodes >= KNOWN_CHARACTERS:
+        stretches, which, lengths = vocabulary.cut(texts)
+        if vocabulary.known.characters >= KNOWN_CHARACTERS:
             vocabulary.known = Stretches()
         known = vocabulary.known
-        stretches = list(itertools.chain.from_iterable(rows))
+        starts = np.fromiter(map(known.places.get, stretches, itertools.repeat(-1)), np.int64, len(stretches))
         # In the order of the texts, so that walks along a text find its edges near each other.
-        new = [s for s in dict.fromkeys(stretches) if s not in known.places]
-        if new:
-            known.add(vocabulary, new)
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+        new = np.flatnonzero(starts < 0)
+        if len(new):
+            starts[new] = known.add(vocabulary, [stretches[i] for i in new.tolist()])
         self.begin = np.cumsum(lengths) - lengths
-        self.owner = np.repeat(np.arange(len(rows)), lengths)
-        self.starts = np.fromiter(map(known.places.__getitem__, stretches), np.int64, len(stretches))
+        self.owner = np.repeat(np.arange(len(texts)), lengths)
+        self.starts = starts[which]
         self.first, self.reach, self.chance = known.first, known.reach, known.chance
         self.piece, self.target, self.start = known.piece, known.target, known.start
 
 
-def build_edges(vocabulary: Vocabulary, joined: str, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Edges between the characters of ``joined``, in which a 0 ends every stretch.
+def share_endings(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nodes for the stretches that stand one after another in ``text``; equal endings have the same nodes.
 
-    Returns the first edge of each character, and for each edge ``reach``, ``chance``, piece,
+    Returns the character of each node, the node after it (-1 is the end), where the nodes
+    with 1, 2, ... characters to the end begin, after the number of nodes, and the first node
+    of each stretch. Nodes with more characters to the end come first.
+    """
+    ends, starts = np.cumsum(lengths), np.zeros(len(lengths), np.int64)
+    on, node, levels = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), []
+    while len(on):
+        keys = (node << 21) + text[ends[on] - len(levels) - 1]
+        if len(levels) < SHARED_ENDING:
+            coded = pa.array(keys).dictionary_encode()
+            keys, node = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+        else:
+            node = np.arange(len(keys))
+        levels.append(keys)
+        more = lengths[on] > len(levels)
+        starts[on[~more]] = node[~more]
+        on, node = on[more], node[more]
+    sizes = np.array([len(keys) for keys in levels])
+    bounds = sizes.sum() - np.cumsum([0, *sizes])
+    keys = np.concatenate(levels[::-1])
+    after = (keys >> 21) + np.repeat(np.append(-1, bounds[1:-1])[::-1], sizes[::-1])
+    return keys & ((1 << 21) - 1), after, bounds, starts + bounds[lengths]
+
+
+def build_edges(vocabulary: Vocabulary, text: np.ndarray, after: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Edges between the nodes that ``share_endings`` describes.
+
+    Returns the first edge of each node, and for each edge ``reach``, ``chance``, piece,
     target (-1 is the end) and start.
     """
-    text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     size = len(text)
-    after = np.repeat(np.cumsum(lengths + 1), lengths + 1) - np.arange(size) - 1  # characters to the end
-    found, length = [], 0
-    at = np.flatnonzero(after)
-    node = np.zeros(len(at), np.int64)
+    found = []
+    at = to = np.arange(size)
+    node = np.zeros(size, np.int64)
     while len(at):
-        node = vocabulary.descend(node, text[at + length])
-        length += 1
-        at, node = at[node > 0], node[node > 0]
+        node = vocabulary.descend(node, text[to])
+        on = np.flatnonzero(node)
+        at, node, to = at[on], node[on], after[to[on]]
         piece = vocabulary.piece[node]
-        whole = piece >= 0
-        found.append((at[whole], piece[whole], vocabulary.weight[node[whole]]))
-        on = after[at] > length
-        at, node = at[on], node[on]
+        whole = np.flatnonzero(piece >= 0)
+        found.append((at[whole], piece[whole], vocabulary.weight[node[whole]], to[whole]))
+        on = np.flatnonzero(to >= 0)
+        at, node, to = at[on], node[on], to[on]
     single = np.zeros(size, bool)
-    single[found[0][0] if found else []] = True
-    spelled = np.flatnonzero((after > 0) & ~single)  # characters without a piece, by their bytes
+    single[found[0][0]] = True
+    spelled = np.flatnonzero(~single)  # characters without a piece, by their bytes
     codes = [encoded(c) for c in text[spelled].tolist()]
     pieces = [vocabulary.byte_ids[c[0]] if len(c) == 1 else vocabulary.size + ord(c.decode("utf-8", "surrogatepass")) for c in codes]
     weights = [vocabulary.byte_weight ** len(c) for c in codes]
-    groups = [(1, (spelled, np.array(pieces, np.int64), np.array(weights))), *enumerate(found, 1)]
+    groups = [(spelled, np.array(pieces, np.int64), np.array(weights), after[spelled]), *found]
 
-    # Edges of a character stand together, shorter pieces first.
+    # Edges of a node stand together, shorter pieces first.
     counts = np.zeros(size, np.int64)
-    for _, (at, _, _) in groups:
+    for at, *_ in groups:
         counts[at] += 1
     first = np.concatenate([[0], np.cumsum(counts)])
     free = first[:-1].copy()
     piece, chance, target = np.empty(first[-1], np.int32), np.empty(first[-1]), np.empty(first[-1], np.int64)
-    for length, (at, ids, weights) in groups:
+    for at, ids, weights, to in groups:
         edge = free[at]
-        piece[edge], chance[edge], target[edge] = ids, weights, at + length
-        free[at] += 1
-    start = np.repeat(np.arange(size), counts)
-
-    # Sum over all segmentations from a character to its stretch's end, up to a factor.
-    longest = max(len(found), 1)
-    ahead = np.zeros(size + longest)
-    ahead[:size][after == 0] = 1.0
-    left = after[start]
-    order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
-    left, here, target_here, weight = left[order], start[order], target[order], chance[order]
-    begins = np.flatnonzero(np.diff(here, prepend=-1))  # the first edge of each character
-    widths, here = np.diff(begins, append=len(order)), here[begins]
-    bounds = np.flatnonzero(np.diff(left[begins], prepend=0, append=-1))
-    edge_bounds = np.append(begins, len(order))[bounds]
-    for low, high, from_edge, to_edge in zip(bounds[:-1].tolist(), bounds[1:].tolist(), edge_bounds[:-1].tolist(), edge_bounds[1:].tolist()):
-        ways = weight[from_edge:to_edge]
-        ways *= ahead[target_here[from_edge:to_edge]]
-        total = np.add.reduceat(ways, begins[low:high] - from_edge)
-        ways /= np.repeat(total, widths[low:high])
-        ahead[here[low:high]] = total
-        for i in here[low:high][total < 1e-100].tolist():
-            ahead[i:i + min(longest, int(after[i]) + 1)] /= ahead[i]
-    chance[order] = weight
+        piece[edge], chance[edge], target[edge] = ids, weights, to
+        free[at] = edge + 1
+
+    # ``ahead`` is the sum over all segmentations from a node to the end, times SCALE ** scaled.
+    ahead, scaled, any_scaled = np.ones(size + 1), np.zeros(size + 1, np.int64), False
+    for high, low in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        begins = first[low:high] - first[low]
+        edges = slice(first[low], first[high])
+        ways = chance[edges]
+        ways *= ahead[target[edges]]
+        if any_scaled:
+            steps = scaled[target[edges]]
+            scaled[low:high] = np.minimum.reduceat(steps, begins)
+            ways *= SCALE ** (np.repeat(scaled[low:high], counts[low:high]) - steps)
+        total = np.add.reduceat(ways, begins)
+        ways /= np.repeat(total, counts[low:high])
+        small = total < 1e-100
+        if small.any():
+            any_scaled = True
+            total[small] *= SCALE
+            scaled[low:high] += small
+        ahead[low:high] = total
 
     sums = np.cumsum(chance)
     reach = sums - np.repeat(np.concatenate([[0.0], sums])[first[:-1]], counts)
-    reach[first[1:][counts > 0] - 1] = 2.0  # out of reach of rounding
-    return first, reach, chance, piece, np.where(after[target] > 0, target, -1), start
+    reach[first[1:] - 1] = 2.0  # out of reach of rounding
+    return first, reach, chance, piece, target, np.repeat(np.arange(size), counts)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers, scrambled so that near ones become unlike."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def uniform(states: np.ndarray) -> np.ndarray:

@@ -392,6 +392,42 @@ def test_edges_stand_in_the_order_of_the_text():
     assert (used > 0).all() and (used[lattice.first[1:vocabulary.known.nodes + 1] - 1] == 2.0).all()
 
 
+def test_stretches_share_the_nodes_of_equal_endings():
+    vocabulary = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    segmentation.Lattice(vocabulary, ["raining training straining"])
+    assert vocabulary.known.nodes == len("straining") + 3  # and a space before each word
+
+
+def test_long_stretches_keep_exact_probabilities():
+    # Made-up texts without spaces: sums over their segmentations are too small for a float.
+    vocabulary = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    weights = dict(zip(vocabulary.piece.tolist(), vocabulary.weight.tolist()))
+    lattice = segmentation.Lattice(vocabulary, ["qzxjkv" * 400, "rain" * 300 + "qzxjkv" * 100, "rain" * 300])
+    for drawn, _ in segmentation.sample_segmentations(lattice, np.arange(3, dtype=np.uint64), 2):
+        for text in range(3):
+            edges = drawn.edges[drawn.ends[text]:drawn.ends[text + 1]]
+            chance = math.fsum(np.log(lattice.chance[edges]))
+            assert np.isfinite(chance) and abs(chance - drawn.log[text]) < 1e-6
+            weight = math.fsum(math.log(weights[p]) for p in lattice.piece[edges].tolist())
+            assert abs(weight - log_sums(lattice, int(lattice.starts[text]), weights) - chance) < 1e-6
+
+
+def log_sums(lattice, start, weights):
+    """Logarithm of the sum over all segmentations from node ``start`` to the end, one node at a time."""
+    order, seen = [start], {start}
+    for node in order:
+        for target in lattice.target[lattice.first[node]:lattice.first[node + 1]].tolist():
+            if target >= 0 and target not in seen:
+                seen.add(target)
+                order.append(target)
+    sums = {-1: 0.0}
+    for node in sorted(order, reverse=True):  # nodes nearer to the end come later
+        edges = range(lattice.first[node], lattice.first[node + 1])
+        logs = [math.log(weights[int(lattice.piece[e])]) + sums[int(lattice.target[e])] for e in edges]
+        sums[node] = max(logs) + math.log(math.fsum(math.exp(x - max(logs)) for x in logs))
+    return sums[start]
+
+
 def test_samples_follow_the_probabilities_without_replacement():
     vocabulary = segmentation.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
     lattice, first, second, chance = segmentation.Lattice(vocabulary, ["the"] * 4000), Counter(), Counter(), {}
